@@ -1,0 +1,33 @@
+"""Broadcasting behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Configuration tables (crosswalks, mappings, labels, code dictionaries) are
+# broadcast only while they stay below this many rows; above it the join falls
+# back to a shuffle join chosen by the optimizer.
+CONFIG_BROADCAST_LIMIT = 100_000
+
+
+def checked_broadcast(df: DataFrame, limit: int = CONFIG_BROADCAST_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``limit`` rows.
+
+    Counting a configuration table is a tiny job; it turns the size bound into
+    a checked fact instead of an assumption.
+    """
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
+
+
+def collect_bounded(df: DataFrame, limit: int = 10_000) -> list:
+    """Collect a configuration table to the driver, failing if it is too big.
+
+    Only field mappings and header lists are collected, to generate
+    projections; data rows never are.
+    """
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"configuration table has more than {limit} rows; refusing to collect")
+    return rows
