@@ -155,17 +155,24 @@ def digits(c) -> Column:
     return F.when(~is_blank(c) & (d != ""), d)
 
 
+def pad_nine(d: Column) -> Column:
+    """Digits left-padded with zeros to 9 when shorter, else unchanged."""
+    return F.when(F.length(d) < 9, F.lpad(d, 9, "0")).otherwise(d)
+
+
 def routing_digits(c) -> Column:
     """Routing number digits, left-padded with zeros to 9 when shorter."""
-    d = digits(c)
-    return F.when(F.length(d) < 9, F.lpad(d, 9, "0")).otherwise(d)
+    return pad_nine(digits(c))
 
 
-def ssn_nine(c) -> Column:
-    d = digits(c)
+def nine_from_digits(d: Column) -> Column:
     return F.when(F.length(d) < 9, F.lpad(d, 9, "0")).otherwise(F.substring(d, -9, 9))
 
 
+def ssn_nine(c) -> Column:
+    return nine_from_digits(digits(c))
+
+
 def strip_leading_zeros(d: Column) -> Column:
     s = F.regexp_replace(d, r"^0+", "")
     return F.when(d.isNotNull(), F.when(s == "", F.lit("0")).otherwise(s))
@@ -188,61 +195,59 @@ def phone_digits(c) -> Column:
     return digits(c)
 
 
-def phone_national(c) -> Column:
-    d = digits(c)
+def national_from_digits(d: Column) -> Column:
     national = F.when((F.length(d) == 11) & d.startswith("1"), F.substring(d, 2, 10)).otherwise(d)
     return strip_leading_zeros(national)
 
 
-def phone_last10(c) -> Column:
-    d = digits(c)
-    return F.when(F.length(d) > 10, F.substring(d, -10, 10)).otherwise(d)
+def phone_national(c) -> Column:
+    return national_from_digits(digits(c))
 
 
-# ---------------------------------------------------------------- dates
+def last10_from_digits(d: Column) -> Column:
+    return F.when(F.length(d) > 10, F.substring(d, -10, 10)).otherwise(d)
 
-# English month abbreviations, January to December.
-MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-_TAIL = r"(?:[ T].*)?$"
-# Date layouts in the order they are tried: (regex, year, month, day groups,
-# month given by name).
-DATE_LAYOUTS = [
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2})" + _TAIL, 1, 2, 3, False),        # yyyy-MM-dd
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})" + _TAIL, 3, 1, 2, False),        # M/d/yyyy
-    (r"^(\d{1,2})-(\d{1,2})-(\d{4})" + _TAIL, 3, 1, 2, False),        # M-d-yyyy
-    (r"^(\d{4})/(\d{1,2})/(\d{1,2})" + _TAIL, 1, 2, 3, False),        # yyyy/M/d
-    (r"^(\d{4})(\d{2})(\d{2})" + _TAIL, 1, 2, 3, False),              # yyyyMMdd
-    (r"^(\d{1,2})-([A-Za-z]{3})-(\d{4})" + _TAIL, 3, 2, 1, True),     # d-MMM-yyyy
-    (r"^([A-Za-z]{3}) (\d{1,2}), ?(\d{4})" + _TAIL, 3, 1, 2, True),   # MMM d, yyyy
-]
+def phone_last10(c) -> Column:
+    return last10_from_digits(digits(c))
+
 
-# The layouts the pay registers use: M/d/yyyy, yyyy-MM-dd (time ignored) and
-# d-MMM-yyyy.
-PAY_DATE_LAYOUTS = [DATE_LAYOUTS[0], DATE_LAYOUTS[1], DATE_LAYOUTS[5]]
+# ---------------------------------------------------------------- dates
 
+# Date layouts in the order they are tried. Each entry: shape of the date
+# part, which prefix of the value holds it, and the Spark datetime pattern.
+# Anything after the first space or 'T' that follows a numeric date is
+# ignored; month names are English and matched in any case.
+DATE_LAYOUTS = {
+    "yyyy-M-d": (r"^\d{4}-\d{1,2}-\d{1,2}$", "numeric", "y-M-d"),
+    "M/d/yyyy": (r"^\d{1,2}/\d{1,2}/\d{4}$", "numeric", "M/d/y"),
+    "M-d-yyyy": (r"^\d{1,2}-\d{1,2}-\d{4}$", "numeric", "M-d-y"),
+    "yyyy/M/d": (r"^\d{4}/\d{1,2}/\d{1,2}$", "numeric", "y/M/d"),
+    "yyyyMMdd": (r"^\d{8}$", "numeric", "yyyyMMdd"),
+    "d-MMM-yyyy": (r"^\d{1,2}-[A-Za-z]{3}-\d{4}$", "word", "d-MMM-y"),
+    "MMM d, yyyy": (r"^[A-Za-z]{3} \d{1,2} \d{4}$", "spaced", "MMM d y"),
+}
 
-def _month_number(name: Column) -> Column:
-    pairs = []
-    for i, m in enumerate(MONTHS, start=1):
-        pairs += [F.lit(m), F.lit(i)]
-    return F.try_element_at(F.create_map(*pairs), F.lower(name))
+# The layouts the pay registers use.
+PAY_DATE_LAYOUTS = ["yyyy-M-d", "M/d/yyyy", "d-MMM-yyyy"]
 
 
 def parse_date(c, layouts=None) -> Column:
-    """A valid calendar date read with the first layout whose shape matches."""
+    """A valid calendar date read with the first layout whose shape matches;
+    null when none matches or the date does not exist (``2/30/2024``)."""
     s = strip(c)
-    result = None
-    for pattern, yi, mi, di, named in (layouts or DATE_LAYOUTS):
-        y = F.regexp_extract(s, pattern, yi)
-        m_raw = F.regexp_extract(s, pattern, mi)
-        d = F.regexp_extract(s, pattern, di)
-        m = _month_number(m_raw) if named else m_raw.cast("int")
-        iso = F.format_string("%04d-%02d-%02d", y.cast("int"), m, d.cast("int"))
-        parsed = F.try_to_date(iso, F.lit("yyyy-MM-dd"))
-        branch_cond = s.rlike(pattern)
-        result = F.when(branch_cond, parsed) if result is None else result.when(branch_cond, parsed)
-    return F.when(~is_blank(c), result)
+    prefixes = {
+        "numeric": F.regexp_replace(s, r"[ T].*$", ""),
+        "word": F.initcap(F.lower(F.regexp_replace(s, r"\s.*$", ""))),
+        "spaced": F.initcap(F.lower(F.regexp_replace(
+            F.regexp_extract(s, r"^([A-Za-z]{3} [0-9]{1,2}, ?[0-9]{4})", 1), ", ?", " "))),
+    }
+    tries = []
+    for name in (layouts or list(DATE_LAYOUTS)):
+        shape, prefix, pattern = DATE_LAYOUTS[name]
+        text = prefixes[prefix]
+        tries.append(F.when(text.rlike(shape), F.try_to_date(text, pattern)))
+    return F.when(~is_blank(c), F.coalesce(*tries))
 
 
 def clean_date(c, layouts=None) -> Column:
@@ -264,59 +269,80 @@ def clean_suffix(c) -> Column:
     return F.when(~is_blank(c) & (s != ""), s)
 
 
-def clean_gender(c) -> Column:
-    f = fold(c)
+def gender_from_fold(f: Column) -> Column:
     return (F.when(f.contains("female") | f.contains("woman"), F.lit("female"))
             .when(f.contains("male") | f.contains("man"), F.lit("male"))
             .otherwise(f))
 
 
-def clean_veteran_status(c) -> Column:
-    f = fold(c)
+def clean_gender(c) -> Column:
+    return gender_from_fold(fold(c))
+
+
+def veteran_from_fold(f: Column) -> Column:
     return (F.when(f.contains("not a protected veteran"), F.lit("not a protected veteran"))
             .when(f.contains("protected veteran") & ~f.contains("not"), F.lit("protected veteran"))
             .otherwise(f))
 
 
+def clean_veteran_status(c) -> Column:
+    return veteran_from_fold(fold(c))
+
+
 # Whole-value job title synonyms: written form -> canonical form.
 JOB_TITLE_SYNONYMS = {"admin": "administrator", "management": "manager", "dsp owner": "owner"}
 
 
-def normalize_job_title(c) -> Column:
-    f = fold(c)
+def job_title_from_fold(f: Column) -> Column:
     pairs = []
     for k, v in JOB_TITLE_SYNONYMS.items():
         pairs += [F.lit(k), F.lit(v)]
     return F.coalesce(F.try_element_at(F.create_map(*pairs), f), f)
 
 
-def pay_type_compare(c) -> Column:
-    f = fold(c)
+def normalize_job_title(c) -> Column:
+    return job_title_from_fold(fold(c))
+
+
+def pay_compare_from_fold(f: Column) -> Column:
     return (F.when(f.isin("salary", "salaried"), F.lit("salaried"))
             .when(f.isin("hour", "hourly"), F.lit("hourly")).otherwise(f))
 
 
-def pay_type_bucket(c) -> Column:
-    f = fold(c)
+def pay_type_compare(c) -> Column:
+    return pay_compare_from_fold(fold(c))
+
+
+def pay_bucket_from_fold(f: Column) -> Column:
     return (F.when(f.contains("hour"), F.lit("hourly"))
             .when(f.contains("salary") | f.contains("salaried"), F.lit("salaried")))
 
 
-def pay_type_canonical(c) -> Column:
-    f = fold(c)
+def pay_type_bucket(c) -> Column:
+    return pay_bucket_from_fold(fold(c))
+
+
+def pay_canonical_from_fold(f: Column) -> Column:
     return (F.when(f.contains("hour"), F.lit("hourly"))
             .when(f.contains("salar"), F.lit("salaried")).otherwise(f))
 
 
+def pay_type_canonical(c) -> Column:
+    return pay_canonical_from_fold(fold(c))
+
+
 def clean_employment_type(c) -> Column:
     return fold(F.translate(col(c), "-", " "))
 
 
-def clean_employment_status(c) -> Column:
-    f = fold(c)
+def employment_status_from_fold(f: Column) -> Column:
     return F.when(f.contains("on leave") | (f == "activated"), F.lit("active")).otherwise(f)
 
 
+def clean_employment_status(c) -> Column:
+    return employment_status_from_fold(fold(c))
+
+
 def clean_distribution(c) -> Column:
     f = fold(c)
     return (F.when((f.contains("flat") & f.contains("dollar")) | f.contains("amount"), F.lit("amount"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reconcilia.plans import deduction
+from reconcilia.plans import census, cleansing, configuration, deduction, keys
 
 QUERIES = {
     "deduction_audit": deduction.deduction_audit,
@@ -18,4 +18,51 @@ QUERIES = {
     "preview_deduction_report": deduction.preview_deduction_report,
     "deduction_variance_by_item": deduction.deduction_variance_by_item,
     "approx_deduction_difference_quantiles": deduction.approx_deduction_difference_quantiles,
+    "clean_entity_keys": cleansing.clean_entity_keys,
+    "clean_ssn": cleansing.clean_ssn,
+    "clean_zip": cleansing.clean_zip,
+    "clean_phone": cleansing.clean_phone,
+    "clean_dates": cleansing.clean_dates,
+    "clean_numbers": cleansing.clean_numbers,
+    "clean_initials": cleansing.clean_initials,
+    "clean_suffixes": cleansing.clean_suffixes,
+    "clean_gender": cleansing.clean_gender,
+    "clean_veteran_status": cleansing.clean_veteran_status,
+    "normalize_job_titles": cleansing.normalize_job_titles,
+    "clean_pay_type": cleansing.clean_pay_type,
+    "clean_employment_type": cleansing.clean_employment_type,
+    "clean_employment_status": cleansing.clean_employment_status,
+    "fold_text_fields": cleansing.fold_text_fields,
+    "scrub_leaked_status": cleansing.scrub_leaked_status,
+    "clean_bank_digits": cleansing.clean_bank_digits,
+    "clean_percent": cleansing.clean_percent,
+    "clean_distribution": cleansing.clean_distribution,
+    "clean_account_type": cleansing.clean_account_type,
+    "clean_person_names": cleansing.clean_person_names,
+    "clean_money": cleansing.clean_money,
+    "clean_booleans": cleansing.clean_booleans,
+    "strip_punctuation_values": cleansing.strip_punctuation_values,
+    "cents_to_dollars": cleansing.cents_to_dollars,
+    "canonicalize_withholding_values": cleansing.canonicalize_withholding_values,
+    "flag_active_employees": cleansing.flag_active_employees,
+    "best_position_record": census.best_position_record,
+    "dedupe_target_census": census.dedupe_target_census,
+    "align_census_entities": census.align_census_entities,
+    "attach_census_context": census.attach_census_context,
+    "census_audit_ranked": census.census_audit_ranked,
+    "census_audit_first": census.census_audit_first,
+    "expand_census_fields": census.expand_census_fields,
+    "classify_census_cells": census.classify_census_cells,
+    "compare_employment_status": census.compare_employment_status,
+    "compare_termination_reason": census.compare_termination_reason,
+    "compare_numeric_fuzzy": census.compare_numeric_fuzzy,
+    "waive_by_pay_type": census.waive_by_pay_type,
+    "census_coverage_summary": census.census_coverage_summary,
+    "normalize_headers": configuration.normalize_headers,
+    "clean_mapping": configuration.clean_mapping,
+    "resolve_mapping_labels": configuration.resolve_mapping_labels,
+    "resolve_pay_item_headers": configuration.resolve_pay_item_headers,
+    "entity_key_sets": keys.entity_key_sets,
+    "approx_entity_coverage": keys.approx_entity_coverage,
+    "dedupe_tax_setup_last": keys.dedupe_tax_setup_last,
 }

@@ -14,9 +14,19 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # Full outer sort-merge joins followed by wide projections hit a code
+    # generation failure in this Spark line; the join runs interpreted and
+    # the projections above it keep their own generated code.
+    "spark.sql.codegen.join.fullOuterSortMergeJoin.enabled": "false",
 }
 
 
+def tune_session(spark: SparkSession) -> None:
+    """Apply the runtime settings the audits rely on for speed (not for
+    correctness) to a session built elsewhere."""
+    spark.conf.set("spark.sql.codegen.join.fullOuterSortMergeJoin.enabled", "false")
+
+
 def build_session(master: str | None = None, app_name: str = "reconcilia",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -26,7 +36,7 @@ def build_session(master: str | None = None, app_name: str = "reconcilia",
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
