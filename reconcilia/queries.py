@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reconcilia.plans import census, cleansing, configuration, deduction, keys
+from reconcilia.plans import census, cleansing, configuration, deduction, keys, payment
 
 QUERIES = {
     "deduction_audit": deduction.deduction_audit,
@@ -65,4 +65,14 @@ QUERIES = {
     "entity_key_sets": keys.entity_key_sets,
     "approx_entity_coverage": keys.approx_entity_coverage,
     "dedupe_tax_setup_last": keys.dedupe_tax_setup_last,
+    "split_target_sections": payment.split_target_sections,
+    "derive_deposit_split": payment.derive_deposit_split,
+    "rank_deposit_priority": payment.rank_deposit_priority,
+    "infer_target_remainder": payment.infer_target_remainder,
+    "default_single_priority": payment.default_single_priority,
+    "payment_record_keys": payment.payment_record_keys,
+    "contact_record_keys": payment.contact_record_keys,
+    "align_contact_occurrences": payment.align_contact_occurrences,
+    "contact_audit": payment.contact_audit,
+    "payment_audit": payment.payment_audit,
 }
