@@ -275,27 +275,33 @@ def _plain_decimal(d: Column) -> Column:
     return F.when(s.contains("."), F.regexp_replace(F.regexp_replace(s, r"0+$", ""), r"\.$", "")).otherwise(s)
 
 
-def canonical_withholding_value(key: Column, value: Column) -> Column:
-    """Canonical text of a withholding value, typed by what it looks like."""
-    v = C.strip(value)
+def canonical_from_parts(key: Column, v: Column, number: Column, cents: bool = True) -> Column:
+    """Canonical text from a trimmed value ``v`` and its parsed ``number``
+    (both precomputed columns, so each is evaluated once)."""
     low = F.lower(v)
-    number = withholding_number(value)
-    guess = dollars_guess(key, number)
+    guess = dollars_guess(key, number) if cents else number.cast(C.RATE)
     whole = guess == F.floor(guess)
     as_number = (F.when(_key_has(key, TWO_DECIMAL_KEY_WORDS), guess.cast("decimal(38,2)").cast("string"))
                  .when(whole, guess.cast("decimal(38,0)").cast("string"))
                  .otherwise(_plain_decimal(guess)))
-    return (F.when(C.is_blank(value), F.lit(None).cast("string"))
+    return (F.when(v.isNull() | (v == "") | low.isin(C.BLANK_WORDS), F.lit(None).cast("string"))
             .when(low.isin(C.TRUE_TOKENS + ["on"]), F.lit("Yes"))
             .when(low.isin(C.FALSE_TOKENS + ["off"]), F.lit("No"))
             .when(number.isNotNull(), as_number)
             .otherwise(v))
 
 
+def canonical_withholding_value(key: Column, value: Column) -> Column:
+    """Canonical text of a withholding value, typed by what it looks like."""
+    return canonical_from_parts(key, C.strip(value), withholding_number(value))
+
+
 def canonicalize_withholding_values(spark: SparkSession, tables: str) -> DataFrame:
     df = read_export(spark, tables, "tgt_withholding")
-    return df.select("row_no", canonical_withholding_value(F.col("withholding_field_key"),
-                                                           F.col("withholding_field_value")).alias("canonical"))
+    v = F.col("withholding_field_value")
+    parts = df.select("row_no", F.col("withholding_field_key").alias("_k"), C.strip(v).alias("_v"),
+                      withholding_number(v).alias("_n"))
+    return parts.select("row_no", canonical_from_parts(F.col("_k"), F.col("_v"), F.col("_n")).alias("canonical"))
 
 
 # Status lists that count an employee as active in the two withholding audits.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reconcilia.plans import census, cleansing, configuration, deduction, keys, payment
+from reconcilia.plans import census, cleansing, configuration, deduction, keys, payment, withholding
 
 QUERIES = {
     "deduction_audit": deduction.deduction_audit,
@@ -75,4 +75,17 @@ QUERIES = {
     "align_contact_occurrences": payment.align_contact_occurrences,
     "contact_audit": payment.contact_audit,
     "payment_audit": payment.payment_audit,
+    "pivot_withholding_last_nonblank": withholding.pivot_withholding_last_nonblank,
+    "pivot_withholding_first": withholding.pivot_withholding_first,
+    "withholding_left_alignment": withholding.withholding_left_alignment,
+    "withholding_missing_entities": withholding.withholding_missing_entities,
+    "extract_filing_codes": withholding.extract_filing_codes,
+    "decode_filing_codes": withholding.decode_filing_codes,
+    "label_withholding_fields": withholding.label_withholding_fields,
+    "compare_blank_as_default": withholding.compare_blank_as_default,
+    "compare_filing_status": withholding.compare_filing_status,
+    "withholding_typed_audit": withholding.withholding_typed_audit,
+    "compare_typed_withholding": withholding.compare_typed_withholding,
+    "withholding_exceptions_audit": withholding.withholding_exceptions_audit,
+    "withholding_mismatch_metrics": withholding.withholding_mismatch_metrics,
 }
