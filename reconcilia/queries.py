@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from reconcilia.plans import census, cleansing, configuration, deduction, keys, payment, withholding
+from reconcilia.plans import census, cleansing, configuration, deduction, keys, payment, payroll, reports, withholding
 
 QUERIES = {
     "deduction_audit": deduction.deduction_audit,
@@ -88,4 +88,9 @@ QUERIES = {
     "compare_typed_withholding": withholding.compare_typed_withholding,
     "withholding_exceptions_audit": withholding.withholding_exceptions_audit,
     "withholding_mismatch_metrics": withholding.withholding_mismatch_metrics,
+    "unpivot_pay_history": payroll.unpivot_pay_history,
+    "prior_payroll_audit": payroll.prior_payroll_audit,
+    "pay_date_status_trend": payroll.pay_date_status_trend,
+    "employee_discrepancy_scorecard": reports.employee_discrepancy_scorecard,
+    "full_migration_audit": reports.full_migration_audit,
 }
