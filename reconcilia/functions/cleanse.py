@@ -344,7 +344,10 @@ def clean_employment_status(c) -> Column:
 
 
 def clean_distribution(c) -> Column:
-    f = fold(c)
+    return distribution_from_fold(fold(c))
+
+
+def distribution_from_fold(f: Column) -> Column:
     return (F.when((f.contains("flat") & f.contains("dollar")) | f.contains("amount"), F.lit("amount"))
             .when(f.contains("%") | f.contains("percent") | f.contains("age"), F.lit("percentage"))
             .when(f.contains("partial"), F.lit("amount"))

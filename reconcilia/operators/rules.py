@@ -140,11 +140,11 @@ def waived_first(field: str, canonical: Column) -> Column:
 PREPARED = ["raw", "blank", "trim", "fold", "digits", "num"]
 
 
-def prepare(value: Column, prefix: str) -> list[Column]:
+def prepare(value: Column, prefix: str, number=C.clean_number) -> list[Column]:
     """The shared intermediate forms of one side's value, as named columns."""
     return [value.alias(prefix + "raw"), C.is_blank(value).alias(prefix + "blank"),
             C.strip(value).alias(prefix + "trim"), C.fold(value).alias(prefix + "fold"),
-            C.digits(value).alias(prefix + "digits"), C.clean_number(value).alias(prefix + "num")]
+            C.digits(value).alias(prefix + "digits"), number(value).alias(prefix + "num")]
 
 
 class Prepared:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reconcilia.functions import cleanse as C
 from reconcilia.operators import allocation as A
 from reconcilia.operators import mapping as M
+from reconcilia.operators import rules as R
 from reconcilia.operators import status as S
 from reconcilia.operators.broadcast import collect_bounded
 from reconcilia.operators.occurrence import align_occurrences, ordinal
@@ -89,16 +90,18 @@ def default_single_priority(spark: SparkSession, tables: str) -> DataFrame:
 
 def payment_key(df: DataFrame, dist: str, amount: str, percent: str) -> DataFrame:
     """Record key of an account: BANK (routing, account) when either is
-    present, else NOBANK (distribution, amount, percent)."""
-    routing = C.routing_digits("routing_number")
-    account = C.digits("account_number")
-    bank = routing.isNotNull() | account.isNotNull()
-    return (df.withColumn("key_kind", F.when(bank, F.lit("BANK")).otherwise(F.lit("NOBANK")))
-            .withColumn("routing", F.when(bank, routing))
-            .withColumn("account", F.when(bank, account))
-            .withColumn("k_distribution", F.when(~bank, C.clean_distribution(dist)))
-            .withColumn("k_amount", F.when(~bank, C.clean_number(amount).cast(C.AMOUNT)))
-            .withColumn("k_percent", F.when(~bank, C.clean_percent(percent).cast(C.AMOUNT))))
+    present, else NOBANK (distribution, amount, percent). Each cleansed part
+    is computed once into its own column before the key is assembled."""
+    parts = df.select("*", C.routing_digits("routing_number").alias("_routing"),
+                      C.digits("account_number").alias("_account"), C.fold(dist).alias("_dist_fold"),
+                      C.clean_number(amount).cast(C.AMOUNT).alias("_amt"),
+                      C.clean_percent(percent).cast(C.AMOUNT).alias("_pct"))
+    b = F.col("_routing").isNotNull() | F.col("_account").isNotNull()
+    return parts.select(
+        *df.columns, F.when(b, F.lit("BANK")).otherwise(F.lit("NOBANK")).alias("key_kind"),
+        F.when(b, F.col("_routing")).alias("routing"), F.when(b, F.col("_account")).alias("account"),
+        F.when(~b, C.distribution_from_fold(F.col("_dist_fold"))).alias("k_distribution"),
+        F.when(~b, F.col("_amt")).alias("k_amount"), F.when(~b, F.col("_pct")).alias("k_percent"))
 
 
 PAYMENT_KEY = ["entity", "key_kind", "routing", "account", "k_distribution", "k_amount", "k_percent"]
@@ -179,35 +182,25 @@ def _pay_number(c) -> Column:
     return F.when(~C.is_blank(c) & s.rlike(C.NUMBER_RE), s.try_cast(C.RATE))
 
 
-PROFILE_FORMS = {
-    "phone": C.phone_last10,
-    "zip": C.zip5,
-    "routing": C.routing_digits,
-    "account_number": C.digits,
-    "date": C.clean_date,
-    "name": C.clean_person_name,
-    "distribution": C.clean_distribution,
-    "account_type": C.clean_account_type,
-    "text": C.fold,
-}
+def _account_type(p: R.Prepared) -> Column:
+    s = C.strip(F.regexp_replace(F.lower(p.trim), r"^(ck|sv)[0-9]+ *- *", ""))
+    return F.when(~p.blank, s)
 
 
-def profile_compare(kind: str, field: str, s: Column, t: Column) -> tuple[Column, Column, Column]:
-    """(source form, target form, same) of one field under the profile: forms
-    are '' when blank; numbers match within one cent, percent fields also
-    when one side is the other times 100."""
-    if kind == "number":
-        a, b = _pay_number(s), _pay_number(t)
-        sn = F.coalesce(a.cast("string"), C.fold(s), F.lit(""))
-        tn = F.coalesce(b.cast("string"), C.fold(t), F.lit(""))
-        close = F.abs(a - b) < F.lit(0.01)
-        if "percent" in field.lower():
-            close = close | (F.abs(a * 100 - b) < F.lit(0.01)) | (F.abs(a - b * 100) < F.lit(0.01))
-        same = (sn == tn) | F.coalesce(a.isNotNull() & b.isNotNull() & close, F.lit(False))
-        return sn, tn, same
-    fn = PROFILE_FORMS[kind]
-    sn, tn = F.coalesce(fn(s), F.lit("")), F.coalesce(fn(t), F.lit(""))
-    return sn, tn, sn == tn
+# Normal forms of the payment/contact profile by rule kind, over prepared
+# columns (see reconcilia.operators.rules.prepare).
+PROFILE_FORMS = {
+    "phone": lambda p: C.last10_from_digits(p.digits),
+    "zip": lambda p: F.lpad(p.digits, 5, "0"),
+    "routing": lambda p: C.pad_nine(p.digits),
+    "account_number": lambda p: p.digits,
+    "date": R._date,
+    "name": lambda p: C.clean_person_name(p.raw),
+    "distribution": lambda p: C.distribution_from_fold(p.fold),
+    "account_type": _account_type,
+    "number": lambda p: F.coalesce(p.num.cast("string"), p.fold),
+    "text": lambda p: p.fold,
+}
 
 
 def _bind(spark: SparkSession, tables: str, sheet: str, source_table: str, overrides: dict[str, str]):
@@ -234,38 +227,36 @@ def _presence(s: DataFrame, t: DataFrame) -> DataFrame:
 
 
 def _field_audit(j: DataFrame, fields, key_out: list[Column]) -> DataFrame:
-    """Expand paired records to fields and classify with the profile."""
-    in_s, in_t = F.col("_in_s"), F.col("_in_t")
+    """Expand paired records to fields, prepare both values once, derive the
+    normal forms by rule kind, and classify."""
     cells = []
     for field, scol, tcol in fields:
         cells.append(F.struct(F.lit(field).alias("field"), F.lit(profile_kind(field)).alias("kind"),
+                              F.lit("percent" in field.lower()).alias("is_pct"),
                               (F.col("s_" + scol).cast("string") if scol else F.lit(None).cast("string"))
                               .alias("source_value"),
                               (F.col("t_" + tcol).cast("string") if tcol else F.lit(None).cast("string"))
                               .alias("target_value"),
                               F.lit(scol is not None).alias("s_col"), F.lit(tcol is not None).alias("t_col")))
-    expanded = j.select(*key_out, "entity_present", in_s.alias("in_s"), in_t.alias("in_t"),
+    expanded = j.select(*key_out, "entity_present", F.col("_in_s").alias("in_s"), F.col("_in_t").alias("in_t"),
                         F.inline(F.array(*cells)))
-    sv, tv = F.col("source_value"), F.col("target_value")
-    kinds = sorted({profile_kind(f) for f, _, _ in fields})
-    numeric_percent = [f for f, _, _ in fields if profile_kind(f) == "number" and "percent" in f.lower()]
-    sn_expr = tn_expr = same_expr = None
-    # one CASE branch per rule kind (numbers split into percent and other)
-    for kind in kinds:
-        for pct in ([True, False] if kind == "number" else [None]):
-            sn, tn, same = profile_compare(kind, "percent" if pct else kind, sv, tv)
-            cond = F.col("kind") == kind
-            if kind == "number":
-                cond = cond & (F.col("field").isin(numeric_percent) if pct else ~F.col("field").isin(numeric_percent))
-            sn_expr = F.when(cond, sn) if sn_expr is None else sn_expr.when(cond, sn)
-            tn_expr = F.when(cond, tn) if tn_expr is None else tn_expr.when(cond, tn)
-            same_expr = F.when(cond, same) if same_expr is None else same_expr.when(cond, same)
-    staged = expanded.select("*", sn_expr.alias("_sn"), tn_expr.alias("_tn"), same_expr.alias("_same"))
+    prepared = expanded.select("*", *R.prepare(F.col("source_value"), "s_", _pay_number),
+                               *R.prepare(F.col("target_value"), "t_", _pay_number))
+    ps, pt = R.Prepared("s_"), R.Prepared("t_")
+    kind = F.col("kind")
+    staged = prepared.select("*", F.coalesce(R.by_kind(kind, ps, PROFILE_FORMS), F.lit("")).alias("_sn"),
+                             F.coalesce(R.by_kind(kind, pt, PROFILE_FORMS), F.lit("")).alias("_tn"))
+    a, b = ps.num, pt.num
+    close = F.abs(a - b) < F.lit(0.01)
+    scaled = (F.abs(a * 100 - b) < F.lit(0.01)) | (F.abs(a - b * 100) < F.lit(0.01))
+    numeric_same = F.coalesce((kind == "number") & a.isNotNull() & b.isNotNull()
+                              & (close | (F.col("is_pct") & scaled)), F.lit(False))
+    same = (F.col("_sn") == F.col("_tn")) | numeric_same
     status = (F.when(~F.col("in_t"), F.lit(S.ENTITY_MISSING_TARGET))
               .when(~F.col("in_s"), F.lit(S.ENTITY_MISSING_SOURCE))
               .when(~F.col("s_col"), F.lit(S.COLUMN_MISSING_SOURCE))
               .when(~F.col("t_col"), F.lit(S.COLUMN_MISSING_TARGET))
-              .when(F.col("_same"), F.lit(S.MATCH))
+              .when(same, F.lit(S.MATCH))
               .when(F.col("_tn") == "", F.lit(S.VALUE_MISSING_TARGET))
               .when(F.col("_sn") == "", F.lit(S.VALUE_MISSING_SOURCE))
               .otherwise(F.lit(S.MISMATCH)))
