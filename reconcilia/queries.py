@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from reconcilia.plans import census, cleansing, configuration, deduction, keys, payment, payroll, reports, withholding
+from reconcilia.plans import (census, cleansing, configuration, deduction, jobs, keys, payment, payroll,
+                              reports, withholding)
 
 QUERIES = {
     "deduction_audit": deduction.deduction_audit,
@@ -93,4 +94,6 @@ QUERIES = {
     "pay_date_status_trend": payroll.pay_date_status_trend,
     "employee_discrepancy_scorecard": reports.employee_discrepancy_scorecard,
     "full_migration_audit": reports.full_migration_audit,
+    "write_audit_report": jobs.write_audit_report,
+    "detect_roles": configuration.detect_roles,
 }
