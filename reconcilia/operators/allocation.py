@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from reconcilia.functions import cleanse as C
 from reconcilia.operators.occurrence import ordinal
 
-HUNDRED = F.lit(100).cast(C.RATE)
+def _hundred():
+    return F.lit(100).cast(C.RATE)
 # Order in which the target system expects account categories.
 CATEGORY_RANK = {"partial_amt": 1, "partial_pct": 2, "full": 3, "other": 4}
 
@@ -44,8 +45,8 @@ def derive_split(deposits: DataFrame) -> DataFrame:
     j = rows.join(per, "entity", "left")
     cat = F.col("category")
     remainder = F.when(F.col("_has_pct"), F.greatest(F.lit(0).cast(C.RATE),
-                                                     HUNDRED - F.coalesce(F.col("_p"), F.lit(0))))\
-        .otherwise(HUNDRED)
+                                                     _hundred() - F.coalesce(F.col("_p"), F.lit(0))))\
+        .otherwise(_hundred())
     other_pct = ~C.is_blank("deposit_percent")
     other_amt = C.is_blank("deposit_percent") & ~C.is_blank("deposit_amount")
     distribution = (F.when(cat.isin("partial_pct", "full"), F.lit("percentage"))
@@ -98,7 +99,7 @@ def infer_remainder(payments: DataFrame) -> DataFrame:
     j = rows.join(per, "entity", "left")
     inferred = (F.col("_n") >= 2) & (F.col("_k") == 1) & F.col("_lacks")
     s = F.coalesce(F.col("_s"), F.lit(0))
-    fill = F.when(s <= 0, HUNDRED).otherwise(F.greatest(F.lit(0).cast(C.RATE), HUNDRED - s))
+    fill = F.when(s <= 0, _hundred()).otherwise(F.greatest(F.lit(0).cast(C.RATE), _hundred() - s))
     return j.withColumn("inferred", inferred) \
         .withColumn("distribution", F.when(inferred, F.lit("Percentage")).otherwise(C.strip("paycheck_distribution"))) \
         .withColumn("percent", F.when(inferred, fill).otherwise(F.col("_pct")).cast(C.AMOUNT)) \

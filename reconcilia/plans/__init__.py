@@ -13,8 +13,19 @@ _HERE = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    """The plain-SQL statement of query ``name``."""
-    return (_HERE / f"{name}.sql").read_text()
+    """The plain-SQL statement of query ``name``.
+
+    A statement may start with ``-- uses: other`` to read another query's
+    result under that name; the other statement is then supplied as a
+    common table expression.
+    """
+    text = (_HERE / f"{name}.sql").read_text()
+    first = text.splitlines()[0] if text else ""
+    if first.startswith("-- uses:"):
+        used = [u.strip() for u in first.split(":", 1)[1].split(",") if u.strip()]
+        ctes = ",\n".join(f"{u} AS (\n{reference_sql(u)}\n)" for u in used)
+        return f"WITH {ctes}\n{text}"
+    return text
 
 
 def reference_sql_names() -> list[str]:
