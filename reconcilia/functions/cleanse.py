@@ -35,9 +35,17 @@ def col(c) -> Column:
 
 # ---------------------------------------------------------------- blanks, text
 
+# Characters with the Unicode White_Space property (no-break spaces included).
+WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+               "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip(c) -> Column:
-    """Trim white space (Unicode aware, so no-break spaces too) from both ends."""
-    return F.regexp_replace(col(c), r"(?U)^\s+|\s+$", "")
+    """Trim white space (Unicode aware, so no-break spaces too) from both ends.
+
+    ``btrim`` with an explicit character set, which is much cheaper than a
+    regular expression on every cell."""
+    return F.btrim(col(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c) -> Column:

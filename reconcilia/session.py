@@ -18,13 +18,17 @@ RECOMMENDED_CONF = {
     # generation failure in this Spark line; the join runs interpreted and
     # the projections above it keep their own generated code.
     "spark.sql.codegen.join.fullOuterSortMergeJoin.enabled": "false",
+    # Generated methods above 8000 bytes are never JIT-compiled by the JVM;
+    # such stages run faster as split per-expression code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
 def tune_session(spark: SparkSession) -> None:
     """Apply the runtime settings the audits rely on for speed (not for
     correctness) to a session built elsewhere."""
-    spark.conf.set("spark.sql.codegen.join.fullOuterSortMergeJoin.enabled", "false")
+    for key in ("spark.sql.codegen.join.fullOuterSortMergeJoin.enabled", "spark.sql.codegen.hugeMethodLimit"):
+        spark.conf.set(key, RECOMMENDED_CONF[key])
 
 
 def build_session(master: str | None = None, app_name: str = "reconcilia",

@@ -112,9 +112,28 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Cell cleansing is CPU work per row; an export stored as one row group
+    would otherwise be cleansed by a single task. Large exports already scan
+    as many partitions and are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_export(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one export with its explicit all-string schema."""
-    return spark.read.schema(export_schema(name)).parquet(table_path(tables_dir, name))
+    """Read one export with its explicit all-string schema.
+
+    Also applies the runtime settings the audits are tuned for (code
+    generation limits only; results do not depend on them)."""
+    from reconcilia.session import tune_session
+
+    tune_session(spark)
+    return spread(spark.read.schema(export_schema(name)).parquet(table_path(tables_dir, name)))
 
 
 def read_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
