@@ -125,15 +125,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_export(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one export with its explicit all-string schema.
+def read_export(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Read one export with its explicit all-string schema; ``spread_rows``
+    spreads an under-partitioned scan for heavy per-row cleansing.
 
     Also applies the runtime settings the audits are tuned for (code
     generation limits only; results do not depend on them)."""
     from reconcilia.session import tune_session
 
     tune_session(spark)
-    return spread(spark.read.schema(export_schema(name)).parquet(table_path(tables_dir, name)))
+    df = spark.read.schema(export_schema(name)).parquet(table_path(tables_dir, name))
+    return spread(df) if spread_rows else df
 
 
 def read_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
