@@ -264,9 +264,10 @@ def census_audit_first(spark: SparkSession, tables: str) -> DataFrame:
     staged = prepared.select(
         "*", F.coalesce(R.by_kind(kind, ps, R.FIRST_FORMS), F.lit("")).alias("_sn"),
         F.coalesce(R.by_kind(kind, pt, R.FIRST_FORMS), F.lit("")).alias("_tn"),
-        F.when(kind == "numeric", R.prepared_strict_match(ps, pt)).alias("_num"))
-    same = (F.when(kind == "reason", R.termination_first_match(F.coalesce(ps.fold, F.lit("")),
-                                                               F.coalesce(pt.fold, F.lit(""))))
+        F.when(kind == "numeric", R.prepared_strict_match(ps, pt)).alias("_num"),
+        F.when(kind == "reason", F.coalesce(C.fold_reason(ps.raw), F.lit(""))).alias("_sr"),
+        F.when(kind == "reason", F.coalesce(C.fold_reason(pt.raw), F.lit(""))).alias("_trr"))
+    same = (F.when(kind == "reason", R.termination_first_match(F.col("_sr"), F.col("_trr")))
             .when(kind == "numeric", F.col("_num"))
             .otherwise(F.col("_sn") == F.col("_tn")))
     waived = ((F.col("waive_hourly") & (F.col("_canon") == "hourly"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reconcilia.operators import status as S
+from reconcilia.operators import summary
 from reconcilia.plans import census, deduction, payment, payroll, withholding
 
 
@@ -55,3 +56,41 @@ def full_migration_audit(spark: SparkSession, tables: str) -> DataFrame:
     return allrows.groupBy("audit", "field", "status").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.approx_count_distinct("entity").cast("bigint").alias("entities_estimate"))
+
+
+# Field x status matrices and status totals of every audit's report.
+
+def census_ranked_status_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Per census field: a zero-filled count per status of the ranked audit."""
+    return summary.status_matrix(census.census_audit_ranked(spark, tables), "field",
+                                 S.FIELD_STATUSES + S.EMPLOYMENT_STATUSES)
+
+
+def census_first_status_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Per census field: a zero-filled count per status of the first-record audit."""
+    return summary.status_matrix(census.census_audit_first(spark, tables), "field", S.FIELD_STATUSES)
+
+
+def prior_payroll_status_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Per pay item: a zero-filled count per prior payroll status and the total."""
+    return summary.status_matrix(payroll.prior_payroll_audit(spark, tables), "item", S.LEDGER_STATUSES)
+
+
+def prior_payroll_status_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Seven rows: the prior payroll audit's total and one count per status."""
+    return summary.status_totals(payroll.prior_payroll_audit(spark, tables), S.LEDGER_STATUSES)
+
+
+def contact_status_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Per contact field: a zero-filled count per status."""
+    return summary.status_matrix(payment.contact_audit(spark, tables), "field", S.FIELD_STATUSES)
+
+
+def payment_status_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Per payment field: a zero-filled count per status."""
+    return summary.status_matrix(payment.payment_audit(spark, tables), "field", S.FIELD_STATUSES)
+
+
+def withholding_status_matrix(spark: SparkSession, tables: str) -> DataFrame:
+    """Per withholding key: a zero-filled count per status of the typed audit."""
+    return summary.status_matrix(withholding.withholding_typed_audit(spark, tables), "field", S.FIELD_STATUSES)

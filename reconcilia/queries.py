@@ -96,4 +96,11 @@ QUERIES = {
     "full_migration_audit": reports.full_migration_audit,
     "write_audit_report": jobs.write_audit_report,
     "detect_roles": configuration.detect_roles,
+    "census_ranked_status_matrix": reports.census_ranked_status_matrix,
+    "census_first_status_matrix": reports.census_first_status_matrix,
+    "prior_payroll_status_matrix": reports.prior_payroll_status_matrix,
+    "prior_payroll_status_totals": reports.prior_payroll_status_totals,
+    "contact_status_matrix": reports.contact_status_matrix,
+    "payment_status_matrix": reports.payment_status_matrix,
+    "withholding_status_matrix": reports.withholding_status_matrix,
 }
