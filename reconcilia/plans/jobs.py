@@ -5,7 +5,7 @@ output folder, replacing any earlier report there.
 Run from the command line::
 
     python -m reconcilia.plans.jobs deduction --tables /data/exports --out /reports/run1 \\
-        --source-name ADP --target-name Uzio
+        --source-name Legacy --target-name NewHR
 """
 
 from __future__ import annotations
