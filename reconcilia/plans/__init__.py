@@ -24,6 +24,10 @@ def reference_sql(name: str) -> str:
     if first.startswith("-- uses:"):
         used = [u.strip() for u in first.split(":", 1)[1].split(",") if u.strip()]
         ctes = ",\n".join(f"{u} AS (\n{reference_sql(u)}\n)" for u in used)
+        body = "\n".join(line for line in text.splitlines() if not line.startswith("--"))
+        if body.lstrip().upper().startswith("WITH "):
+            body = body.lstrip()[len("WITH "):]
+            return f"WITH {ctes},\n{body}"
         return f"WITH {ctes}\n{text}"
     return text
 
