@@ -8,7 +8,9 @@ contacts) and paired i-th with i-th within a key.
 
 Plan shape: per-employee allocation facts by aggregation + join; occurrence
 numbering by bucketed ranking; one full outer join on (key, occurrence) where
-every key is unique per side; expansion to fields after the join.
+every key is unique per side; expansion to fields after the join. The child
+record exports are read as they are partitioned: their per-row work is light,
+so spreading a small scan over more tasks costs more than it saves.
 """
 
 from __future__ import annotations
@@ -50,7 +52,7 @@ def _keyed(df: DataFrame, id_col: str) -> DataFrame:
 
 def split_target_sections(spark: SparkSession, tables: str) -> DataFrame:
     """(row_no, section) for every section membership of the shared sheet."""
-    tgt = read_export(spark, tables, SHARED)
+    tgt = read_export(spark, tables, SHARED, spread_rows=False)
     sections = F.filter(F.array(F.when(_any_filled(PAYMENT_COLUMNS), F.lit("payment")),
                                 F.when(_any_filled(CONTACT_COLUMNS), F.lit("contact"))),
                         lambda x: x.isNotNull())
@@ -60,11 +62,11 @@ def split_target_sections(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- deposits
 
 def _source_deposits(spark, tables) -> DataFrame:
-    return _keyed(read_export(spark, tables, "src_deposits"), "associate_id")
+    return _keyed(read_export(spark, tables, "src_deposits", spread_rows=False), "associate_id")
 
 
 def _target_payments(spark, tables) -> DataFrame:
-    return _keyed(target_section(read_export(spark, tables, SHARED), "payment"), "employee_id")
+    return _keyed(target_section(read_export(spark, tables, SHARED, spread_rows=False), "payment"), "employee_id")
 
 
 def derive_deposit_split(spark: SparkSession, tables: str) -> DataFrame:
@@ -129,12 +131,12 @@ CONTACT_KEY = ["entity", "k_name", "k_phone", "k_relationship"]
 
 
 def _source_contacts(spark, tables) -> DataFrame:
-    return contact_key(_keyed(read_export(spark, tables, "src_contacts"), "associate_id"),
+    return contact_key(_keyed(read_export(spark, tables, "src_contacts", spread_rows=False), "associate_id"),
                        "contact_name", "mobile_phone", "relationship_description")
 
 
 def _target_contacts(spark, tables) -> DataFrame:
-    t = _keyed(target_section(read_export(spark, tables, SHARED), "contact"), "employee_id")
+    t = _keyed(target_section(read_export(spark, tables, SHARED, spread_rows=False), "contact"), "employee_id")
     return contact_key(t, "name", "phone", "relationship")
 
 
