@@ -24,6 +24,7 @@ from reconcilia.operators.broadcast import checked_broadcast, collect_bounded
 from reconcilia.operators.survivorship import first_per_key
 from reconcilia.plans.cleansing import (ACTIVE_EXCEPTIONS, canonical_from_parts, dollars_guess,
                                         withholding_number)
+from reconcilia.sources.codes import codes_from_text
 from reconcilia.sources.tables import read_export, read_headers, read_mapping
 
 # Target withholding keys the pivots publish, federal then state.
@@ -96,22 +97,13 @@ def withholding_missing_entities(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dictionaries
 
-# A filing-status code token: an upper-case run followed by ("label").
-CODE_TOKEN = r'([A-Z0-9_]+)\("([^"]+)"\)'
-
-
 def filing_codes(mapping: DataFrame) -> DataFrame:
-    """(code, label) from the filing-status dictionary text; the last
-    occurrence of a code wins. The text is the sheet's lines in row order."""
+    """(code, label) from the filing-status dictionary text kept in the
+    mapping sheets: the sheet's lines in row order, joined by newlines."""
     lines = mapping.filter((F.col("sheet") == "filing_code_text") & F.col("target_name").isNotNull())
     text = lines.agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("row_no", "target_name"))),
                                               lambda s: s["target_name"]), "\n").alias("text"))
-    tokens = text.select(F.arrays_zip(F.regexp_extract_all("text", F.lit(CODE_TOKEN), 1).alias("code"),
-                                      F.regexp_extract_all("text", F.lit(CODE_TOKEN), 2).alias("label"))
-                         .alias("t"))
-    pos = tokens.select(F.posexplode("t").alias("pos", "tok"))
-    return (pos.select("pos", C.strip(F.col("tok.code")).alias("code"), C.strip(F.col("tok.label")).alias("label"))
-            .groupBy("code").agg(F.max_by("label", "pos").alias("label")))
+    return codes_from_text(text, F.col("text"))
 
 
 def extract_filing_codes(spark: SparkSession, tables: str) -> DataFrame:

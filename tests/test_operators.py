@@ -128,3 +128,13 @@ def test_blank_detection(spark):
     df = spark.createDataFrame([(v,) for v in [None, "", "  ", "NaN", "null", "None", "N/A", "0"]], "v string")
     got = [r[0] for r in df.select(C.is_blank("v")).collect()]
     assert got == [True, True, True, True, True, True, False, False]
+
+
+def test_code_dictionary_from_files(spark, tmp_path):
+    from reconcilia.sources.codes import extract_code_dictionary
+
+    # made-up dictionary text for the test
+    (tmp_path / "a.txt").write_text('1("Single") 2("Married")\nnra("x") X9 ( "spaced" )\n')
+    (tmp_path / "b.txt").write_text('2("Married filing jointly") HOH_2("Head, two\njobs")\n')
+    got = {r.code: r.label for r in extract_code_dictionary(spark, str(tmp_path)).collect()}
+    assert got == {"1": "Single", "2": "Married filing jointly", "HOH_2": "Head, two\njobs"}
