@@ -313,7 +313,8 @@ def classify_census_cells(spark: SparkSession, tables: str) -> DataFrame:
     s = F.coalesce(C.fold("source_value"), F.lit(""))
     t = F.coalesce(C.fold("target_value"), F.lit(""))
     st = R.general_status(F.col("in_source"), F.col("in_target"), F.col("source_column_present"),
-                          F.col("target_column_present"), s == t, t == "", s == "")
+                          F.col("target_column_present"), s == t, source_blank=(s == ""),
+                          target_blank=(t == ""))
     return e.select("entity", "field", "source_value", "target_value", st.alias("status"))
 
 
