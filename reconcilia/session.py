@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the audits are tuned for. Shuffle partitions are a starting point
 # only: adaptive execution coalesces small partitions and splits skewed ones.
@@ -51,20 +53,32 @@ def build_session(master: str | None = None, app_name: str = "reconcilia",
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder for checkpoints and written tables.
 
-    The folder comes from ``spark.checkpoint.dir``. Only when the session has
-    none (a local run or a test) is a fresh local folder created and set.
+    The folder comes from ``spark.checkpoint.dir``. Only a session that runs in
+    one local process gets a fresh local folder when it has none; on a cluster
+    every executor would write to its own disk, so a missing folder is an error.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="reconcilia-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir().rstrip("/")
+    if not current:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        current = tempfile.mkdtemp(prefix="reconcilia-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
+    return current.rstrip("/")
 
 
 def fresh_subdir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared folder, for one run."""
-    import uuid
-
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared folder and read it back.
+
+    Later steps then start from the files: nothing is computed twice, and a lost
+    executor costs only its own tasks.
+    """
+    path = fresh_subdir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
