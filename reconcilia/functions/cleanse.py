@@ -95,7 +95,7 @@ def strip_punctuation_ascii(c) -> Column:
 def strip_punctuation_unicode(c) -> Column:
     """Lower-case; runs of anything but Unicode letters and digits become one
     space (underscore counts as a separator)."""
-    s = strip(F.regexp_replace(F.lower(col(c)), r"(?U)[\W_]+", " "))
+    s = strip(F.regexp_replace(F.lower(col(c)), r"[^\p{L}\p{N}]+", " "))
     return F.when(s != "", s)
 
 
@@ -246,9 +246,9 @@ def parse_date(c, layouts=None) -> Column:
     s = strip(c)
     prefixes = {
         "numeric": F.regexp_replace(s, r"[ T].*$", ""),
-        "word": F.initcap(F.lower(F.regexp_replace(s, r"\s.*$", ""))),
+        "word": F.initcap(F.lower(F.regexp_replace(s, r"(\s|T(?=[0-9])).*$", ""))),
         "spaced": F.initcap(F.lower(F.regexp_replace(
-            F.regexp_extract(s, r"^([A-Za-z]{3} [0-9]{1,2}, ?[0-9]{4})", 1), ", ?", " "))),
+            F.regexp_extract(s, r"^([A-Za-z]{3} [0-9]{1,2}, ?[0-9]{4})(?=$|[ T])", 1), ", ?", " "))),
     }
     tries = []
     for name in (layouts or list(DATE_LAYOUTS)):
@@ -372,20 +372,19 @@ def clean_account_type(c) -> Column:
 def clean_person_name(c) -> Column:
     """``Last, First Middle`` or ``First Middle Last`` to ``first last``."""
     cleaned = F.regexp_replace(F.lower(col(c)), r"[^a-z0-9,\s]", " ")
-    parts = F.filter(F.transform(F.split(cleaned, ","), lambda p: strip(p)), lambda p: p != "")
-    has_comma = F.size(parts) >= 2
+    parts = F.split(cleaned, ",")
 
     def tokens(text):
         return F.filter(F.split(strip(F.regexp_replace(text, ",", " ")), r"\s+"), lambda t: t != "")
 
     all_tokens = tokens(cleaned)
-    last_of_first_part = F.element_at(tokens(F.element_at(parts, 1)), -1)
-    first_of_second_part = F.element_at(tokens(F.element_at(parts, 2)), 1)
+    last_of_first_part = F.try_element_at(tokens(F.get(parts, F.lit(0))), F.lit(-1))
+    first_of_second_part = F.try_element_at(tokens(F.get(parts, F.lit(1))), F.lit(1))
     comma_name = F.concat_ws(" ", first_of_second_part, last_of_first_part)
     first = F.element_at(all_tokens, 1)
     last = F.element_at(all_tokens, -1)
     plain_name = F.when(F.size(all_tokens) >= 2, F.concat_ws(" ", first, last)).otherwise(first)
-    name = F.when(has_comma, comma_name).otherwise(plain_name)
+    name = F.when(F.size(parts) >= 2, comma_name).otherwise(plain_name)
     return F.when(~is_blank(c) & (F.size(all_tokens) > 0) & (name != ""), name)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from reconcilia.functions import cleanse as C
 from reconcilia.operators import status as S
-from reconcilia.operators.broadcast import checked_broadcast
 
 NOT_AVAILABLE = "Not Available"
 
@@ -35,8 +34,8 @@ def apply_crosswalk(lines: DataFrame, xwalk: DataFrame, description: str, code:
     """
     exact = xwalk.groupBy(F.col("source_name").alias("k")).agg(F.max_by("item", "row_no").alias("v"))
     folded = xwalk.groupBy(F.lower("source_name").alias("k")).agg(F.max_by("item", "row_no").alias("v"))
-    exact = checked_broadcast(exact)
-    folded = checked_broadcast(folded)
+    exact = exact
+    folded = folded
     d = C.strip(F.col(description))
     c = C.strip(F.col(code))
     probes = [("_x1", exact, d), ("_x2", folded, F.lower(d)), ("_x3", exact, c), ("_x4", folded, F.lower(c))]

@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reconcilia.functions import cleanse as C
-from reconcilia.operators.broadcast import checked_broadcast, collect_bounded
 
 KEY_FIELD = "employee id"
 
 
 def light_header(c) -> Column:
     """Trim, newline to space, trim again."""
-    return C.strip(F.regexp_replace(C.strip(c), r"[\r\n]", " "))
+    return C.strip(F.regexp_replace(C.strip(c), r"\n", " "))
 
 
 def full_header(c) -> Column:
@@ -88,8 +87,8 @@ def resolve_labels(cleaned: DataFrame, headers: DataFrame, sheet_tables: dict[st
          .withColumn("_label", F.lower(full_header("source_name"))))
     parts, dash = _label_parts(F.col("_label"))
     m = m.withColumn("_parts", parts).withColumn("_dash", dash)
-    h = checked_broadcast(headers.select("table_name", "column_name", "header_position",
-                                         F.lower(full_header("header")).alias("_h")))
+    h = headers.select("table_name", "column_name", "header_position",
+                                         F.lower(full_header("header")).alias("_h"))
     pairs = m.join(h, "table_name", "left")
     hh, lab = F.col("_h"), F.col("_label")
     rule = (F.when(hh == lab, 1)
@@ -105,9 +104,9 @@ def resolve_labels(cleaned: DataFrame, headers: DataFrame, sheet_tables: dict[st
 
 def header_lookup(headers: DataFrame, table: str) -> dict[str, str]:
     """Lower-cased full-form header -> column name, first in column order."""
-    rows = collect_bounded(headers.filter(F.col("table_name") == table)
-                           .select(F.lower(full_header("header")).alias("h"), "column_name",
-                                   "header_position"))
+    rows = (headers.filter(F.col("table_name") == table)
+            .select(F.lower(full_header("header")).alias("h"), "column_name",
+                    "header_position").collect())
     out: dict[str, str] = {}
     for r in sorted(rows, key=lambda r: r["header_position"]):
         out.setdefault(r["h"], r["column_name"])

@@ -23,7 +23,6 @@ from reconcilia.operators import mapping as M
 from reconcilia.operators import rules as R
 from reconcilia.operators import status as S
 from reconcilia.operators import summary
-from reconcilia.operators.broadcast import collect_bounded
 from reconcilia.operators.survivorship import best_position, first_nonblank, first_per_key
 from reconcilia.plans.cleansing import LEAKED_STATUS_WORDS
 from reconcilia.sources.tables import read_export, read_headers, read_mapping, require_columns
@@ -131,11 +130,11 @@ def ranked_fields(spark: SparkSession, tables: str) -> list[tuple[str, str | Non
     row order; a column is None when no header matches the mapped name."""
     mapping = read_mapping(spark, tables)
     headers = read_headers(spark, tables)
-    if not collect_bounded(M.key_row(mapping, "census")):
+    if not M.key_row(mapping, "census").collect():
         raise ValueError("census mapping has no 'Employee ID' key row")
     s_lookup = M.header_lookup(headers, SRC)
     t_lookup = M.header_lookup(headers, TGT)
-    rows = collect_bounded(M.clean_mapping(mapping, ("census",)))
+    rows = M.clean_mapping(mapping, ("census",)).collect()
     out = []
     for r in sorted(rows, key=lambda r: r["row_no"]):
         out.append((r["target_name"], s_lookup.get(M.normalize_name(r["source_name"])),
@@ -150,7 +149,7 @@ def resolved_fields(spark: SparkSession, tables: str, sheet: str, source_table:
     headers = read_headers(spark, tables)
     resolved = M.resolve_labels(M.clean_mapping(mapping, (sheet,)), headers, {sheet: source_table})
     t_lookup = M.header_lookup(headers, target_table)
-    rows = collect_bounded(resolved)
+    rows = resolved.collect()
     return [(r["target_name"], r["resolved_column"], t_lookup.get(M.normalize_name(r["target_name"])),
              r["row_no"]) for r in sorted(rows, key=lambda r: r["row_no"])]
 
@@ -391,7 +390,7 @@ def waive_by_pay_type(spark: SparkSession, tables: str) -> DataFrame:
 
 def census_coverage_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Nine metrics on how employee populations and mapped fields overlap."""
-    n_fields = len(collect_bounded(M.clean_mapping(read_mapping(spark, tables), ("census",))))
+    n_fields = len(M.clean_mapping(read_mapping(spark, tables), ("census",)).collect())
     pos, cen = _inputs(spark, tables)
     rows = (pos.select("entity", F.lit(1).alias("s"), F.lit(0).alias("t"))
             .unionByName(cen.select("entity", F.lit(0).alias("s"), F.lit(1).alias("t"))))

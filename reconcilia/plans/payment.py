@@ -23,7 +23,6 @@ from reconcilia.operators import allocation as A
 from reconcilia.operators import mapping as M
 from reconcilia.operators import rules as R
 from reconcilia.operators import status as S
-from reconcilia.operators.broadcast import collect_bounded
 from reconcilia.operators.occurrence import align_occurrences, ordinal
 from reconcilia.sources.tables import read_export, read_headers, read_mapping, require_columns
 
@@ -52,7 +51,7 @@ def _keyed(df: DataFrame, id_col: str) -> DataFrame:
 
 def split_target_sections(spark: SparkSession, tables: str) -> DataFrame:
     """(row_no, section) for every section membership of the shared sheet."""
-    tgt = read_export(spark, tables, SHARED, spread_rows=False)
+    tgt = read_export(spark, tables, SHARED)
     sections = F.filter(F.array(F.when(_any_filled(PAYMENT_COLUMNS), F.lit("payment")),
                                 F.when(_any_filled(CONTACT_COLUMNS), F.lit("contact"))),
                         lambda x: x.isNotNull())
@@ -62,11 +61,11 @@ def split_target_sections(spark: SparkSession, tables: str) -> DataFrame:
 # ---------------------------------------------------------------- deposits
 
 def _source_deposits(spark, tables) -> DataFrame:
-    return _keyed(read_export(spark, tables, "src_deposits", spread_rows=False), "associate_id")
+    return _keyed(read_export(spark, tables, "src_deposits"), "associate_id")
 
 
 def _target_payments(spark, tables) -> DataFrame:
-    return _keyed(target_section(read_export(spark, tables, SHARED, spread_rows=False), "payment"), "employee_id")
+    return _keyed(target_section(read_export(spark, tables, SHARED), "payment"), "employee_id")
 
 
 def derive_deposit_split(spark: SparkSession, tables: str) -> DataFrame:
@@ -131,12 +130,12 @@ CONTACT_KEY = ["entity", "k_name", "k_phone", "k_relationship"]
 
 
 def _source_contacts(spark, tables) -> DataFrame:
-    return contact_key(_keyed(read_export(spark, tables, "src_contacts", spread_rows=False), "associate_id"),
+    return contact_key(_keyed(read_export(spark, tables, "src_contacts"), "associate_id"),
                        "contact_name", "mobile_phone", "relationship_description")
 
 
 def _target_contacts(spark, tables) -> DataFrame:
-    t = _keyed(target_section(read_export(spark, tables, SHARED, spread_rows=False), "contact"), "employee_id")
+    t = _keyed(target_section(read_export(spark, tables, SHARED), "contact"), "employee_id")
     return contact_key(t, "name", "phone", "relationship")
 
 
@@ -210,12 +209,12 @@ def _bind(spark: SparkSession, tables: str, sheet: str, source_table: str, overr
     with derived source fields overriding the mapping."""
     mapping = read_mapping(spark, tables)
     headers = read_headers(spark, tables)
-    if not collect_bounded(M.key_row(mapping, sheet)):
+    if not M.key_row(mapping, sheet).collect():
         raise ValueError(f"{sheet} mapping has no 'Employee ID' key row")
     resolved = M.resolve_labels(M.clean_mapping(mapping, (sheet,)), headers, {sheet: source_table})
     t_lookup = M.header_lookup(headers, SHARED)
     out = []
-    for r in sorted(collect_bounded(resolved), key=lambda r: r["row_no"]):
+    for r in sorted(resolved.collect(), key=lambda r: r["row_no"]):
         field = r["target_name"]
         scol = overrides.get(field, r["resolved_column"])
         out.append((field, scol, t_lookup.get(M.normalize_name(field))))

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from reconcilia.functions import cleanse as C
 from reconcilia.operators import mapping as M
 from reconcilia.operators import status as S
-from reconcilia.operators.broadcast import checked_broadcast, collect_bounded
 from reconcilia.operators.survivorship import first_per_key
 from reconcilia.plans.cleansing import (ACTIVE_EXCEPTIONS, canonical_from_parts, dollars_guess,
                                         withholding_number)
@@ -115,7 +114,7 @@ def decode_filing_codes(spark: SparkSession, tables: str) -> DataFrame:
     t = read_export(spark, tables, "tgt_withholding")
     rows = t.filter(F.upper(F.col(KEY)).contains("FILING_STATUS") & ~C.is_blank(VALUE)) \
         .select("row_no", C.strip(VALUE).alias("code"))
-    codes = checked_broadcast(filing_codes(read_mapping(spark, tables)).withColumnRenamed("code", "_c"))
+    codes = filing_codes(read_mapping(spark, tables)).withColumnRenamed("code", "_c")
     j = rows.join(codes, F.col("code") == F.col("_c"), "left")
     return j.select("row_no", "code", "label", F.col("label").isNotNull().alias("known"),
                     F.coalesce("label", "code").alias("decoded"))
@@ -136,7 +135,7 @@ def label_table(labels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Per (scope, key) and per key (any scope): the lowest-row_no label."""
     by_scope = labels.groupBy("scope", "key").agg(F.min_by("label", "row_no").alias("label"))
     by_key = labels.groupBy("key").agg(F.min_by("label", "row_no").alias("any_label"))
-    return checked_broadcast(by_scope), checked_broadcast(by_key)
+    return by_scope, by_key
 
 
 def _attach_labels(df: DataFrame, labels: DataFrame, state: Column, key: Column) -> DataFrame:
@@ -158,7 +157,7 @@ def _attach_labels(df: DataFrame, labels: DataFrame, state: Column, key: Column)
 def label_withholding_fields(spark: SparkSession, tables: str) -> DataFrame:
     """Display label of every mapped withholding key for each source state."""
     mapping = read_mapping(spark, tables)
-    keys = sorted({r["target_name"] for r in collect_bounded(withholding_mapping(mapping))})
+    keys = sorted({r["target_name"] for r in withholding_mapping(mapping).collect()})
     states = (_source(spark, tables).select(F.upper(C.nonblank("state")).alias("state"))
               .filter(F.col("state").isNotNull()).distinct())
     grid = states.select("state", F.explode(F.array(*[F.lit(k) for k in keys])).alias("field_key"))
@@ -173,7 +172,7 @@ def _bind_fields(spark: SparkSession, tables: str) -> list[tuple[str, str | None
     withholding mapping."""
     mapping = read_mapping(spark, tables)
     lookup = M.header_lookup(read_headers(spark, tables), "src_tax_setup")
-    rows = collect_bounded(withholding_mapping(mapping))
+    rows = withholding_mapping(mapping).collect()
     return [(r["target_name"], lookup.get(M.normalize_name(r["source_name"])), r["source_name"], r["row_no"])
             for r in sorted(rows, key=lambda r: r["row_no"])]
 
@@ -181,7 +180,7 @@ def _bind_fields(spark: SparkSession, tables: str) -> list[tuple[str, str | None
 def _present_keys(spark: SparkSession, tables: str, keys: list[str]) -> set[str]:
     """Which of ``keys`` occur in the target export (bounded by the mapping)."""
     t = read_export(spark, tables, "tgt_withholding")
-    rows = collect_bounded(t.filter(F.col(KEY).isin(keys)).select(KEY).distinct())
+    rows = t.filter(F.col(KEY).isin(keys)).select(KEY).distinct().collect()
     return {r[KEY] for r in rows}
 
 
@@ -224,7 +223,7 @@ def compare_filing_status(spark: SparkSession, tables: str) -> DataFrame:
     contain the other."""
     src = _source_last(spark, tables, [s for s, _ in FILING_PAIRS])
     tgt = pivot_last_nonblank(_target(spark, tables), [k for _, k in FILING_PAIRS])
-    codes = checked_broadcast(filing_codes(read_mapping(spark, tables)))
+    codes = filing_codes(read_mapping(spark, tables))
     j = src.join(tgt, "entity", "inner")
     for _, k in FILING_PAIRS:
         j = _decoded(F.col(k), codes, j, k)
@@ -306,7 +305,7 @@ def _typed_frame(spark: SparkSession, tables: str) -> DataFrame:
     s_cols = sorted({s for _, s, _, _ in fields if s})
     src = _source_last(spark, tables, s_cols)
     tgt = pivot_first(_target(spark, tables), keys)
-    codes = checked_broadcast(filing_codes(read_mapping(spark, tables)))
+    codes = filing_codes(read_mapping(spark, tables))
     s = src.select("entity", F.struct(*[F.col(c) for c in s_cols + ["employee_status", "state"]]).alias("s"),
                    F.lit(True).alias("_in_s"))
     t = tgt.select("entity", F.struct(*[F.col(k) for k in keys]).alias("t"), F.lit(True).alias("_in_t"))
@@ -403,7 +402,7 @@ def _exception_cells(spark: SparkSession, tables: str) -> DataFrame:
     s_cols = sorted({s for _, s, _, _ in fields})
     src = _source(spark, tables)
     tgt = pivot_last_nonblank(_target(spark, tables), keys)
-    codes = checked_broadcast(filing_codes(read_mapping(spark, tables)))
+    codes = filing_codes(read_mapping(spark, tables))
     status = F.lower(C.strip("employee_status"))
     s = src.select("entity", "row_no", F.coalesce(status.isin(ACTIVE_EXCEPTIONS), F.lit(False)).alias("is_active"),
                    F.struct(*[F.col(c) for c in s_cols]).alias("s"))
@@ -447,7 +446,7 @@ def withholding_exceptions_audit(spark: SparkSession, tables: str) -> DataFrame:
     mism = keep_where(step3.withColumn("_same", same), ~F.col("_same"))
     labels = field_labels(read_mapping(spark, tables))
     by_key = labels.groupBy("key").agg(F.min_by("label", "row_no").alias("_lab"))
-    out = mism.join(checked_broadcast(by_key), F.col("field") == F.col("key"), "left")
+    out = mism.join(by_key, F.col("field") == F.col("key"), "left")
     return out.select("entity", "row_no", "is_active", "field",
                       F.coalesce("_lab", "field").alias("field_label"), "source_column", "source_value",
                       "target_value", "source_norm", "target_norm")

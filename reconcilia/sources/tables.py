@@ -112,30 +112,43 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+# Columns without which an export cannot be audited.
+REQUIRED_COLUMNS = {
+    "src_positions": ["associate_id"],
+    "tgt_census": ["employee_id"],
+    "src_deductions": ["associate_id", "deduction_code", "deduction_amount"],
+    "tgt_deductions": ["employee_id", "deduction_name", "amount"],
+    "src_pay_history": ["associate_id", "pay_date"],
+    "tgt_pay_history": ["employee_id", "pay_check_date"],
+    "src_deposits": ["associate_id"],
+    "src_contacts": ["associate_id"],
+    "tgt_deposit_contacts": ["employee_id"],
+    "src_tax_setup": ["associate_id"],
+    "tgt_withholding": ["employee_id", "withholding_field_key"],
+}
 
-    Cell cleansing is CPU work per row; an export stored as one row group
-    would otherwise be cleansed by a single task. Large exports already scan
-    as many partitions and are returned unchanged (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
 
+def read_export(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one export with its explicit all-string schema.
 
-def read_export(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = True) -> DataFrame:
-    """Read one export with its explicit all-string schema; ``spread_rows``
-    spreads an under-partitioned scan for heavy per-row cleansing.
+    The schema turns columns that the file lacks into nulls, so the required ones
+    are looked up in the file's own schema first.
 
     Also applies the runtime settings the audits are tuned for (code
     generation limits only; results do not depend on them)."""
     from reconcilia.session import tune_session
 
     tune_session(spark)
-    df = spark.read.schema(export_schema(name)).parquet(table_path(tables_dir, name))
-    return spread(df) if spread_rows else df
+    path = table_path(tables_dir, name)
+    require_columns(spark.read.parquet(path), REQUIRED_COLUMNS[name], name)
+    return spark.read.schema(export_schema(name)).parquet(path)
+
+
+def file_stream(spark: SparkSession, name: str, folder: str, max_files: int | None = None) -> DataFrame:
+    """An export that arrives as files; ``max_files`` limits how many of them one
+    batch takes."""
+    reader = spark.readStream.schema(export_schema(name))
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
 
 
 def read_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reconcilia.functions import cleanse as C
 from reconcilia.plans.withholding import WITHHOLDING_KEYS, pivot_last_nonblank
-from reconcilia.sources.tables import export_schema
+from reconcilia.sources.tables import export_schema, file_stream
 from reconcilia.streaming.changelog import changelog_writer, current
 
 
@@ -24,9 +24,8 @@ def _pivot(df: DataFrame) -> DataFrame:
     return pivot_last_nonblank(keyed, WITHHOLDING_KEYS)
 
 
-def start(spark: SparkSession, source_dir: str, work_dir: str, max_files: int = 1, available_now: bool = True):
-    stream = (spark.readStream.schema(export_schema("tgt_withholding")).option("maxFilesPerTrigger", max_files)
-              .parquet(source_dir))
+def start(spark: SparkSession, source_dir: str, work_dir: str, max_files: int | None = None, available_now: bool = True):
+    stream = file_stream(spark, "tgt_withholding", source_dir, max_files)
     writer = (_pivot(stream).writeStream.outputMode("update")
               .foreachBatch(changelog_writer(f"{work_dir}/pivot"))
               .option("checkpointLocation", f"{work_dir}/_checkpoints/pivot"))
@@ -43,6 +42,6 @@ def publish(spark: SparkSession, work_dir: str, result_dir: str | None = None) -
     return out
 
 
-def run_to_completion(spark: SparkSession, source_dir: str, work_dir: str, max_files: int = 1) -> DataFrame:
+def run_to_completion(spark: SparkSession, source_dir: str, work_dir: str, max_files: int | None = None) -> DataFrame:
     start(spark, source_dir, work_dir, max_files=max_files).awaitTermination()
     return publish(spark, work_dir, f"{work_dir}/result")
