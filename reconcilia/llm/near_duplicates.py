@@ -228,8 +228,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = (buckets.select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
                .join(planes, "id").select("key", "id", F.coalesce("component", "id").alias("component"), "planes"))
     more = _cross_pairs(members).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.unionByName(saved(_confirm(more, texts), "confirmed"))
-    groups = components(links)
+    joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a != b")
+    groups = components(joined.unionByName(_confirm(more, texts)))
 
     return (classed.join(groups, classed["class_id"] == groups["node"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))

@@ -10,9 +10,11 @@ documents.
 2. A fragment that occurs several times among the texts a task has at hand is
    sent once, with the smallest id; the others are already known to be repeated.
    So a passage that is in a third of all documents does not fill a shard.
-3. A shard leaves out fragments whose hash only one document has, builds the
-   suffix array of the rest by induced sorting, and finds runs of suffixes with a
-   common prefix of 50 bytes, in text order. All but the smallest id's go.
+3. The hashes go to the shards first, without text. Only fragments whose hash
+   several documents have come back to their documents and are sent with text.
+4. A shard builds the suffix array of its fragments by induced sorting, and finds
+   runs of suffixes with a common prefix of 50 bytes, in text order. All but the
+   smallest id's go.
 
 Nulls and odd input: a null text counts as empty; a document whose id is null is
 kept whole and repeats nobody; texts under 50 bytes are kept; rows with one id do
@@ -83,17 +85,34 @@ def _unpack(blob: bytes) -> list[np.ndarray]:
     return [*out, np.frombuffer(raw, np.uint8, -1, at)]
 
 
-def _repeats(anchor: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.ndarray, data: np.ndarray) -> pd.DataFrame:
+def _deal(held: list[list[np.ndarray]], shards: int) -> pa.RecordBatch:
+    """Fragments, with their text if they have any, as one packed row a shard."""
+    anchor, doc, start, count, data = (np.concatenate(x) for x in zip(*held))
+    size = np.where(count > 0, count + LENGTH - 1, 0) if len(data) else np.zeros(len(count), np.int64)
+    shard = (anchor % np.uint64(shards)).astype(np.int64)
+    order = np.argsort(shard, kind="stable")
+    first = np.cumsum(size) - size
+    cuts = np.flatnonzero(np.diff(shard[order])) + 1
+    blobs = [_pack([anchor[x], doc[x], start[x], count[x], _gather(data, first[x], size[x])]) for x in np.split(order, cuts)]
+    return pa.RecordBatch.from_arrays([pa.array(shard[order][np.append(0, cuts)]), pa.array(blobs, pa.binary())], names=["shard", "blob"])
+
+
+def _shared(anchor: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which fragments have a hash that several documents have."""
+    shared = np.zeros(len(anchor), bool)
+    if len(anchor):
+        order = np.argsort(anchor, kind="stable")
+        first = np.flatnonzero(np.append(True, np.diff(anchor[order]) != 0))
+        several = np.minimum.reduceat(doc[order], first) != np.maximum.reduceat(doc[order], first)
+        shared[order] = np.repeat(several, np.diff(np.append(first, len(order))))
+    return shared
+
+
+def _repeats(doc: np.ndarray, start: np.ndarray, count: np.ndarray, data: np.ndarray) -> pd.DataFrame:
     """Byte ranges of one shard's documents that an earlier document has."""
-    size = count + LENGTH - 1
-    order = np.argsort(anchor, kind="stable")
-    first = np.flatnonzero(np.append(True, np.diff(anchor[order]) != 0)) if len(order) else order
-    several = np.minimum.reduceat(doc[order], first) != np.maximum.reduceat(doc[order], first) if len(order) else np.zeros(0, bool)
-    keep = np.sort(order[np.repeat(several, np.diff(np.append(first, len(order))))])
-    if not len(keep):
+    if not len(doc):
         return pd.DataFrame({"doc_id": [], "start": [], "stop": []}, dtype="int64")
-    data = _gather(data, (np.cumsum(size) - size)[keep], size[keep])
-    doc, start, count, size = doc[keep], start[keep], count[keep], size[keep]
+    size = count + LENGTH - 1
     spans = Words(data, np.array([0, len(data)]), lower=False).spans
     piece = np.repeat(np.arange(len(size)), size)
     offset = np.arange(len(data)) - np.repeat(np.cumsum(size) - size, size)
@@ -115,52 +134,70 @@ def _repeats(anchor: np.ndarray, doc: np.ndarray, start: np.ndarray, count: np.n
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``stop`` of byte ranges to remove from documents
     (``doc_id``, ``text``); ranges of one document may overlap."""
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    docs = docs.select("doc_id", "text")
     shards = 1 + int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[list[np.ndarray]] = []
-
-        def send() -> Iterator[pa.RecordBatch]:
-            anchor, doc, start, count, data = (np.concatenate(x) for x in zip(*held))
-            size = np.maximum(count + LENGTH - 1, 0) * (count > 0)
-            shard = (anchor % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            first = np.cumsum(size) - size
-            cuts = np.flatnonzero(np.diff(shard[order])) + 1
-            blobs = [_pack([anchor[x], doc[x], start[x], count[x], _gather(data, first[x], size[x])]) for x in np.split(order, cuts)]
-            yield pa.RecordBatch.from_arrays([pa.array(shard[order][np.append(0, cuts)]), pa.array(blobs, pa.binary())], names=["shard", "blob"])
-
         for batch in batches:
             ids, at = batch.column(0).to_numpy(), 0
             for w in pieces(batch.column(1), lower=False, size=PIECE):
                 anchor, text, start, count = _fragments(w)
                 doc = ids[at + text]
-                place = start - w.bounds[text]
                 key = w.spans(start, start + count + LENGTH - 1)
                 order = np.lexsort((doc, key))
                 again = np.append(False, key[order][1:] == key[order][:-1]) if len(order) else np.zeros(0, bool)
                 lead = np.maximum.accumulate(np.where(again, 0, np.arange(len(order)))) if len(order) else order
                 later = order[again & (doc[order] > doc[order][lead])]
-                known = np.zeros(len(order), bool)
-                known[later] = True
                 # A negative number marks a fragment that is known to be repeated.
-                sent = np.where(known, -count, count)
-                held.append([anchor, doc, place, sent, _gather(w.data, start[~known], count[~known] + LENGTH - 1)])
+                count[later] *= -1
+                held.append([anchor, doc, start - w.bounds[text], count, np.zeros(0, np.uint8)])
                 at += w.n_texts
-                if sum(len(h[4]) for h in held) > FLUSH_BYTES:
-                    yield from send()
+                if sum(h[0].nbytes * 4 for h in held) > FLUSH_BYTES:
+                    yield _deal(held, shards)
+                    held.clear()
+        if sum(len(h[0]) for h in held):
+            yield _deal(held, shards)
+
+    def choose(frame: pd.DataFrame) -> pd.DataFrame:
+        anchor, doc, start, count, _ = (np.concatenate(x) for x in zip(*map(_unpack, frame["blob"])))
+        keep = count < 0
+        keep[~keep] = _shared(anchor[~keep], doc[~keep])
+        return pd.DataFrame({"doc_id": doc[keep], "anchor": anchor[keep].view(np.int64), "start": start[keep], "count": count[keep]})
+
+    def add_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
+        size = 0
+        for batch in batches:
+            for doc, text, marks in zip(*(batch.column(i) for i in range(3))):
+                if not marks.is_valid:
+                    continue
+                anchor, start, count = (marks.values.field(i).to_numpy() for i in range(3))
+                data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.zeros(0, np.uint8)
+                inside = start + np.abs(count) + LENGTH - 1 <= len(data)  # a repeated id may have a shorter text
+                anchor, start, count = anchor[inside], start[inside], count[inside]
+                new = count > 0
+                held.append([anchor.view(np.uint64), np.full(len(start), doc.as_py()), start, count,
+                             _gather(data, start[new], count[new] + LENGTH - 1)])
+                size += sum(x.nbytes for x in held[-1])
+                if size > FLUSH_BYTES:
+                    yield _deal(held, shards)
                     held.clear()
+                    size = 0
         if sum(len(h[0]) for h in held):
-            yield from send()
+            yield _deal(held, shards)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        anchor, doc, start, count, data = (np.concatenate(x) for x in zip(*map(_unpack, frame["blob"])))
+        _, doc, start, count, data = (np.concatenate(x) for x in zip(*map(_unpack, frame["blob"])))
         known = count < 0
         done = pd.DataFrame({"doc_id": doc[known], "start": start[known], "stop": start[known] - count[known] + LENGTH - 1})
-        return pd.concat([done, _repeats(anchor[~known], doc[~known], start[~known], count[~known], data)])
+        return pd.concat([done, _repeats(doc[~known], start[~known], count[~known], data)])
 
-    return docs.mapInArrow(cut, "shard long, blob binary").groupBy("shard").applyInPandas(compare, "doc_id long, start long, stop long")
+    marks = (docs.where("doc_id is not null").mapInArrow(cut, "shard long, blob binary")
+             .groupBy("shard").applyInPandas(choose, "doc_id long, anchor long, start long, count long")
+             .groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("marks")))
+    return (docs.join(marks, "doc_id", "left").mapInArrow(add_text, "shard long, blob binary")
+            .groupBy("shard").applyInPandas(compare, "doc_id long, start long, stop long"))
 
 
 def remaining_bytes(text: bytes, ranges: list | None) -> tuple[bytes, int]:
