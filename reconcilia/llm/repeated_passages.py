@@ -7,11 +7,12 @@ documents.
 1. Every string of 50 bytes belongs to the smallest hash among its 16-byte
    strings. Neighbouring strings with the same smallest hash form a fragment, and
    that hash chooses the fragment's shard, so equal strings meet in one shard.
-2. A fragment that occurs several times among the texts a task has at hand is
-   sent once, with the smallest id; the others are already known to be repeated.
-   So a passage that is in a third of all documents does not fill a shard.
-3. The hashes go to the shards first, without text. Only fragments whose hash
-   several documents have come back to their documents and are sent with text.
+2. The fragments' hashes go to the shards first, without text. Of equal fragments
+   only the one with the smallest id is compared; the others are known to be
+   repeated. A task already does this among its own texts and spreads the known
+   ones by document, so a passage in a third of all documents fills no shard.
+3. Only fragments whose smallest hash several documents have come back to their
+   documents and are sent with text.
 4. A shard builds the suffix array of its fragments by induced sorting, and finds
    runs of suffixes with a common prefix of 50 bytes, in text order. All but the
    smallest id's go.
@@ -71,25 +72,24 @@ def _fragments(w: Words) -> tuple[np.ndarray, ...]:
 
 
 def _pack(arrays: list[np.ndarray]) -> bytes:
-    head = np.array([len(arrays[0]), len(arrays[-1])], np.int64)
-    return zstandard.compress(b"".join([head.tobytes(), *(a.tobytes() for a in arrays)]), 1)
+    """Numbers go byte plane by byte plane, which compresses better."""
+    planes = [a.view(np.uint8).reshape(-1, 8).T.tobytes() for a in arrays[:-1]]
+    return zstandard.compress(b"".join([np.int64(len(arrays[0])).tobytes(), *planes, arrays[-1].tobytes()]), 1)
 
 
 def _unpack(blob: bytes) -> list[np.ndarray]:
-    raw = zstandard.decompress(blob)
-    n, _ = np.frombuffer(raw, np.int64, 2)
-    out, at = [], 16
-    for kind in (np.uint64, np.int64, np.int64, np.int64):
-        out.append(np.frombuffer(raw, kind, n, at))
-        at += 8 * n
-    return [*out, np.frombuffer(raw, np.uint8, -1, at)]
+    raw = np.frombuffer(zstandard.decompress(blob), np.uint8)
+    n = int(raw[:8].view(np.int64)[0])
+    numbers = [raw[8 + 8 * n * i : 8 + 8 * n * (i + 1)].reshape(8, n).T.copy().view(kind).ravel()
+               for i, kind in enumerate((np.uint64, np.int64, np.int64, np.int64))]
+    return [*numbers, raw[8 + 32 * n :]]
 
 
-def _deal(held: list[list[np.ndarray]], shards: int) -> pa.RecordBatch:
-    """Fragments, with their text if they have any, as one packed row a shard."""
+def _deal(held: list[list[np.ndarray]], shards: int, hashes: bool) -> pa.RecordBatch:
+    """Fragments as one packed row a shard, each with its own hash or its text."""
     anchor, doc, start, count, data = (np.concatenate(x) for x in zip(*held))
-    size = np.where(count > 0, count + LENGTH - 1, 0) if len(data) else np.zeros(len(count), np.int64)
-    shard = (anchor % np.uint64(shards)).astype(np.int64)
+    size = np.where(count > 0, 8 if hashes else count + LENGTH - 1, 0)
+    shard = (np.where(count > 0, anchor, doc.view(np.uint64)) % np.uint64(shards)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
     first = np.cumsum(size) - size
     cuts = np.flatnonzero(np.diff(shard[order])) + 1
@@ -97,6 +97,15 @@ def _deal(held: list[list[np.ndarray]], shards: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(shard[order][np.append(0, cuts)]), pa.array(blobs, pa.binary())], names=["shard", "blob"])
 
 
+def _copies(key: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Fragments that equal one of a smaller id."""
+    order = np.lexsort((doc, key))
+    again = np.zeros(len(order), bool)
+    again[1:] = key[order][1:] == key[order][:-1]
+    lead = np.maximum.accumulate(np.where(again, 0, np.arange(len(order))))
+    return order[again & (doc[order] > doc[order][lead])]
+
+
 def _shared(anchor: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Which fragments have a hash that several documents have."""
     shared = np.zeros(len(anchor), bool)
@@ -145,22 +154,20 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                 anchor, text, start, count = _fragments(w)
                 doc = ids[at + text]
                 key = w.spans(start, start + count + LENGTH - 1)
-                order = np.lexsort((doc, key))
-                again = np.append(False, key[order][1:] == key[order][:-1]) if len(order) else np.zeros(0, bool)
-                lead = np.maximum.accumulate(np.where(again, 0, np.arange(len(order)))) if len(order) else order
-                later = order[again & (doc[order] > doc[order][lead])]
                 # A negative number marks a fragment that is known to be repeated.
-                count[later] *= -1
-                held.append([anchor, doc, start - w.bounds[text], count, np.zeros(0, np.uint8)])
+                count[_copies(key, doc)] *= -1
+                held.append([anchor, doc, start - w.bounds[text], count, key[count > 0].view(np.uint8)])
                 at += w.n_texts
-                if sum(h[0].nbytes * 4 for h in held) > FLUSH_BYTES:
-                    yield _deal(held, shards)
+                if sum(h[0].nbytes * 5 for h in held) > FLUSH_BYTES:
+                    yield _deal(held, shards, hashes=True)
                     held.clear()
         if sum(len(h[0]) for h in held):
-            yield _deal(held, shards)
+            yield _deal(held, shards, hashes=True)
 
     def choose(frame: pd.DataFrame) -> pd.DataFrame:
-        anchor, doc, start, count, _ = (np.concatenate(x) for x in zip(*map(_unpack, frame["blob"])))
+        anchor, doc, start, count, data = (np.concatenate(x) for x in zip(*map(_unpack, frame["blob"])))
+        new = np.flatnonzero(count > 0)
+        count[new[_copies(data.view(np.uint64), doc[new])]] *= -1
         keep = count < 0
         keep[~keep] = _shared(anchor[~keep], doc[~keep])
         return pd.DataFrame({"doc_id": doc[keep], "anchor": anchor[keep].view(np.int64), "start": start[keep], "count": count[keep]})
@@ -181,11 +188,11 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
                              _gather(data, start[new], count[new] + LENGTH - 1)])
                 size += sum(x.nbytes for x in held[-1])
                 if size > FLUSH_BYTES:
-                    yield _deal(held, shards)
+                    yield _deal(held, shards, hashes=False)
                     held.clear()
                     size = 0
         if sum(len(h[0]) for h in held):
-            yield _deal(held, shards)
+            yield _deal(held, shards, hashes=False)
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         _, doc, start, count, data = (np.concatenate(x) for x in zip(*map(_unpack, frame["blob"])))
