@@ -89,14 +89,15 @@ def default_single_priority(spark: SparkSession, tables: str) -> DataFrame:
     return r.select("row_no", "entity", F.col("priority_clean").alias("priority"), "defaulted")
 
 
-def payment_key(df: DataFrame, dist: str, amount: str, percent: str) -> DataFrame:
+def payment_key(df: DataFrame, dist: str, amount: Column, percent: Column) -> DataFrame:
     """Record key of an account: BANK (routing, account) when either is
-    present, else NOBANK (distribution, amount, percent). Each cleansed part
-    is computed once into its own column before the key is assembled."""
+    present, else NOBANK (distribution, amount, percent), the last two given as
+    numbers. Each part is computed once into its own column before the key is
+    assembled."""
     parts = df.select("*", C.routing_digits("routing_number").alias("_routing"),
                       C.digits("account_number").alias("_account"), C.fold(dist).alias("_dist_fold"),
-                      C.clean_number(amount).cast(C.AMOUNT).alias("_amt"),
-                      C.clean_percent(percent).cast(C.AMOUNT).alias("_pct"))
+                      amount.cast(C.AMOUNT).alias("_amt"),
+                      percent.cast(C.AMOUNT).alias("_pct"))
     b = F.col("_routing").isNotNull() | F.col("_account").isNotNull()
     return parts.select(
         *df.columns, F.when(b, F.lit("BANK")).otherwise(F.lit("NOBANK")).alias("key_kind"),
@@ -109,9 +110,10 @@ PAYMENT_KEY = ["entity", "key_kind", "routing", "account", "k_distribution", "k_
 
 
 def payment_record_keys(spark: SparkSession, tables: str) -> DataFrame:
-    s = payment_key(_source_deposits(spark, tables), "deposit_type", "deposit_amount", "deposit_percent")
-    t = payment_key(_target_payments(spark, tables), "paycheck_distribution", "paycheck_amount",
-                    "paycheck_percentage")
+    s = payment_key(_source_deposits(spark, tables), "deposit_type", C.clean_number("deposit_amount"),
+                    C.clean_percent("deposit_percent"))
+    t = payment_key(_target_payments(spark, tables), "paycheck_distribution", C.clean_number("paycheck_amount"),
+                    C.clean_percent("paycheck_percentage"))
     cols = ["row_no", "entity", "key_kind", "routing", "account", F.col("k_distribution").alias("distribution"),
             F.col("k_amount").alias("amount"), F.col("k_percent").alias("percent")]
     return s.select(F.lit("source").alias("side"), *cols).unionByName(
@@ -290,18 +292,24 @@ DERIVED_PAYMENT_FIELDS = {"Paycheck Distribution": "distribution", "Paycheck Per
                           "Paycheck Amount": "amount", "Priority": "priority", "Payment Method": "method"}
 
 
+def derived_accounts(deposits: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Source and target accounts with derived distribution, percent, amount and
+    priority, and with record keys made from these, so that a full account meets
+    the remainder that the target system pays into it."""
+    src = A.rank_priority(A.derive_split(deposits))
+    tgt = A.default_priority(A.infer_remainder(payments))
+    src, tgt = (payment_key(df, "distribution", F.col("amount"), F.col("percent")) for df in (src, tgt))
+    return src, (tgt.withColumn("paycheck_distribution", F.col("distribution"))
+                 .withColumn("paycheck_percentage", F.col("percent").cast("string"))
+                 .withColumn("priority", F.col("priority_clean")))
+
+
 def payment_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Deposit accounts paired per record key and occurrence, every mapped
     field classified; derived splits and priorities stand in for raw source
     columns, inferred remainders and default priorities for target ones."""
     fields = _bind(spark, tables, "payment", "src_deposits", DERIVED_PAYMENT_FIELDS)
-    src = A.rank_priority(A.derive_split(_source_deposits(spark, tables)))
-    tgt = A.default_priority(A.infer_remainder(_target_payments(spark, tables)))
-    tgt = (tgt.withColumn("paycheck_distribution", F.col("distribution"))
-           .withColumn("paycheck_percentage", F.col("percent").cast("string"))
-           .withColumn("priority", F.col("priority_clean")))
-    src = payment_key(src, "deposit_type", "deposit_amount", "deposit_percent")
-    tgt = payment_key(tgt, "paycheck_distribution", "paycheck_amount", "paycheck_percentage")
+    src, tgt = derived_accounts(_source_deposits(spark, tables), _target_payments(spark, tables))
     s_cols = sorted({s for _, s, _ in fields if s})
     t_cols = sorted({t for _, _, t in fields if t})
     s = ordinal(src.select(*PAYMENT_KEY, "row_no", *s_cols), PAYMENT_KEY, ["row_no"])

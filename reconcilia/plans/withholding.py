@@ -271,7 +271,26 @@ def _fmt2(d: Column) -> Column:
 
 def typed_compare(rule: str, s: Column, t: Column, label: Column) -> tuple[Column, Column, Column]:
     """(source_norm, target_norm, same) under a typed rule. ``label`` is the
-    decoded target filing label (null for unknown codes)."""
+    decoded target filing label (null for unknown codes).
+
+    Where a value that is not blank is no amount, integer or boolean although its
+    rule asks for one, both values are compared as booleans if both are, else as
+    numbers, else as text.
+    """
+    sn, tn, same = _compare_as(rule, s, t, label)
+    if rule not in ("amount", "integer", "boolean"):
+        return sn, tn, same
+    flags, numbers = [C.parse_bool(v) for v in (s, t)], [withholding_number(v) for v in (s, t)]
+    parsed = flags if rule == "boolean" else numbers
+    other_type = (~C.is_blank(s) & parsed[0].isNull()) | (~C.is_blank(t) & parsed[1].isNull())
+    a, b = (F.when(flags[0].isNotNull() & flags[1].isNotNull(), flags[i].cast("string"))
+            .when(numbers[0].isNotNull() & numbers[1].isNotNull(), F.regexp_replace(numbers[i].cast("string"), r"\.?0+$", ""))
+            .otherwise(F.coalesce(C.strip_punctuation_ascii(v), F.lit(""))) for i, v in enumerate((s, t)))
+    return (F.when(other_type, a).otherwise(sn), F.when(other_type, b).otherwise(tn),
+            F.when(other_type, a == b).otherwise(same))
+
+
+def _compare_as(rule: str, s: Column, t: Column, label: Column) -> tuple[Column, Column, Column]:
     zero = F.lit(0).cast(C.RATE)
     if rule == "amount":
         a = F.coalesce(withholding_number(s), zero)
