@@ -10,13 +10,20 @@ documents.
 2. The fragments' hashes go to the shards first, without text. Of equal fragments
    only the one with the smallest id is compared; the others are known to be
    repeated. A task already does this among its own texts and spreads the known
-   ones by document, so a passage in a third of all documents fills no shard.
+   ones by document.
 3. Only fragments whose smallest hash several documents have come back to their
    documents and are sent with text.
 4. A shard builds the suffix array of its fragments by induced sorting, and finds
    runs of suffixes with a common prefix of 50 bytes, in text order. All but the
    smallest id's go.
 
+A passage that very many documents share begins and ends in fragments that differ
+in every document and still have one smallest hash. Such crowded hashes are found
+in a sample of the documents and go to no shard: each of their 50-byte strings
+goes by its own hash instead. A task settles its own copies first and asks only
+for the smallest id it has, so no string is crowded again. The sample decides
+which way a string takes, never whether it is removed.
+
 Nulls and odd input: a null text counts as empty; a document whose id is null is
 kept whole and repeats nobody; texts under 50 bytes are kept; rows with one id do
 not remove each other. An empty table gives an empty result.
@@ -31,7 +38,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reconcilia.llm.suffixes import suffix_array
@@ -42,6 +49,7 @@ ANCHOR = 16
 SHARD_BYTES = 2_000_000
 PIECE = 1 << 20
 FLUSH_BYTES = 24_000_000
+SAMPLE = 16
 
 
 def _gather(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -140,10 +148,66 @@ def _repeats(doc: np.ndarray, start: np.ndarray, count: np.ndarray, data: np.nda
     return pd.DataFrame({"doc_id": doc[piece[opens]], "start": base, "stop": base + closes - opens + LENGTH})
 
 
+def crowded_anchors(docs: DataFrame) -> np.ndarray:
+    """Smallest hashes whose fragments alone would fill a quarter of a shard, in
+    order, as one document in ``SAMPLE`` tells."""
+    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for w in pieces(batch.column(0), lower=False, size=PIECE):
+                anchor, _, _, count = _fragments(w)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(count + LENGTH - 1)], names=["anchor", "size"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE)) == 0).select("text")
+    sizes = sample.mapInArrow(load, "anchor long, size long").groupBy("anchor").agg(F.sum("size").alias("size"))
+    crowded = sizes.where(F.col("size") * SAMPLE > SHARD_BYTES // 4).select("anchor").toArrow().column(0).to_numpy()
+    return np.sort(crowded.view(np.uint64))
+
+
+def _asked(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+    """Strings by their hash; those that a smaller id here has are known to be
+    repeated, and go in runs, by document."""
+    key, doc, start = (np.concatenate(x) for x in zip(*held))
+    known = np.zeros(len(key), bool)
+    known[_copies(key, doc)] = True
+    opens = np.ones(len(key), bool)
+    opens[1:] = ~(known[1:] & known[:-1] & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + 1))
+    first = np.flatnonzero(opens)
+    last = np.append(first[1:], len(key)) - 1
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x) for x in (known[first], np.where(known, doc, key)[first], doc[first], start[first], start[last] + LENGTH)],
+        names=["known", "key", "doc_id", "start", "stop"])
+
+
+def crowded_ranges(docs: DataFrame, crowded: np.ndarray) -> DataFrame:
+    """Byte ranges to remove among the strings whose smallest hash is crowded."""
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[list[np.ndarray]] = []
+        for batch in batches:
+            ids, at = batch.column(0).to_numpy(), 0
+            for w in pieces(batch.column(1), lower=False, size=PIECE):
+                anchor, text, start, count = _fragments(w)
+                chosen = np.isin(anchor, crowded)
+                text, start, count = text[chosen], start[chosen], count[chosen]
+                place = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+                text = np.repeat(text, count)
+                held.append([w.spans(place, place + LENGTH).view(np.int64), ids[at + text], place - w.bounds[text]])
+                at += w.n_texts
+                if sum(h[0].nbytes * 3 for h in held) > FLUSH_BYTES:
+                    yield _asked(held)
+                    held.clear()
+        if sum(len(h[0]) for h in held):
+            yield _asked(held)
+
+    found = docs.where("doc_id is not null").mapInArrow(strings, "known boolean, key long, doc_id long, start long, stop long")
+    return (found.withColumn("least", F.min("doc_id").over(Window.partitionBy("known", "key")))
+            .where("known or doc_id > least").select("doc_id", "start", "stop"))
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``stop`` of byte ranges to remove from documents
     (``doc_id``, ``text``); ranges of one document may overlap."""
     docs = docs.select("doc_id", "text")
+    crowded = crowded_anchors(docs)
     shards = 1 + int((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,6 +216,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             ids, at = batch.column(0).to_numpy(), 0
             for w in pieces(batch.column(1), lower=False, size=PIECE):
                 anchor, text, start, count = _fragments(w)
+                if len(crowded):
+                    sharded = ~np.isin(anchor, crowded)
+                    anchor, text, start, count = anchor[sharded], text[sharded], start[sharded], count[sharded]
                 doc = ids[at + text]
                 key = w.spans(start, start + count + LENGTH - 1)
                 # A negative number marks a fragment that is known to be repeated.
@@ -203,8 +270,9 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     marks = (docs.where("doc_id is not null").mapInArrow(cut, "shard long, blob binary")
              .groupBy("shard").applyInPandas(choose, "doc_id long, anchor long, start long, count long")
              .groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("marks")))
-    return (docs.join(marks, "doc_id", "left").mapInArrow(add_text, "shard long, blob binary")
-            .groupBy("shard").applyInPandas(compare, "doc_id long, start long, stop long"))
+    ranges = (docs.join(marks, "doc_id", "left").mapInArrow(add_text, "shard long, blob binary")
+              .groupBy("shard").applyInPandas(compare, "doc_id long, start long, stop long"))
+    return ranges.unionByName(crowded_ranges(docs, crowded)) if len(crowded) else ranges
 
 
 def remaining_bytes(text: bytes, ranges: list | None) -> tuple[bytes, int]:

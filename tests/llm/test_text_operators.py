@@ -95,18 +95,40 @@ def test_quality_counts_and_bound(docs, labels, empty):
     assert quality_rules.reject_low_quality(empty, labels).count() == 0
 
 
-def test_repeated_passages(docs, empty):
+def without_repeats_by_force(texts: dict) -> dict:
     seen, expected = set(), {}
-    for i, text in sorted(texts_of(docs).items()):
+    for i, text in sorted(texts.items()):
         data = text.encode()
         strings = [data[j : j + 50] for j in range(len(data) - 49)]
         gone = {j + k for j, s in enumerate(strings) if s in seen for k in range(50)}
         seen.update(strings)
         expected[i] = (len(data), len(gone), sum(j - 1 not in gone for j in gone), hashlib.sha256(bytes(c for j, c in enumerate(data) if j not in gone)).hexdigest())
+    return expected
+
+
+def test_repeated_passages(docs, empty):
+    expected = without_repeats_by_force(texts_of(docs))
     assert {r[0]: tuple(r)[1:] for r in repeated_passages.without_repeats(docs).collect()} == expected
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_passage_in_all_documents_fills_no_shard(spark, monkeypatch):
+    # Made-up texts: one passage between surroundings that differ in every document.
+    rng = np.random.default_rng(5)
+    letters = lambda n: "".join(rng.choice(list("abcdefghijklmnop"), n))
+    passage = letters(150)
+    docs = spark.createDataFrame([(i, letters(60) + passage + letters(60)) for i in range(1500)], "doc_id long, text string").repartition(6)
+    compare = repeated_passages._repeats
+
+    def small_only(doc, start, count, data):
+        assert len(data) < 20_000, f"{len(data)} bytes in one shard"
+        return compare(doc, start, count, data)
+
+    monkeypatch.setattr(repeated_passages, "SHARD_BYTES", 20_000)
+    monkeypatch.setattr(repeated_passages, "_repeats", small_only)
+    assert {r[0]: tuple(r)[1:] for r in repeated_passages.without_repeats(docs).collect()} == without_repeats_by_force(texts_of(docs))
+
+
 @pytest.mark.parametrize("letters,size", [(1, 200), (2, 500), (4, 3000), (256, 1000), (2, 1), (2, 2)])
 def test_suffix_array(letters, size):
     data = np.random.default_rng(size).integers(0, letters, size).astype(np.uint8)
