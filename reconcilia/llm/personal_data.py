@@ -145,8 +145,10 @@ N_LABELS = 1 + 2 * len(KINDS)
 
 
 def _shape(word: str) -> str:
-    """The word with digits as 9, letters as a, and letter runs shortened."""
-    return re.sub("a+", "a", "".join("9" if "0" <= c <= "9" else "a" if c.isalpha() else c for c in word[:40]))
+    """The word with digits as 9, letters as a, letter runs as one letter and
+    other runs of one class as 20 at most."""
+    shape = re.sub("a+", "a", "".join("9" if "0" <= c <= "9" else "a" if c.isalpha() else c for c in word))
+    return re.sub(r"(.)\1{20,}", lambda run: run[1] * 20, shape, flags=re.DOTALL) if len(shape) > 20 else shape
 
 
 def _coded(word: str) -> bool:

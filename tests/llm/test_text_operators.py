@@ -156,6 +156,12 @@ def test_personal_data():
     assert personal_data.masked("to a@b.c now", [(3, 0, 8)]) == "to <email> now"
 
 
+def test_shapes_see_whole_words():
+    # A made-up address behind more letters and digits than a usual word has.
+    features = personal_data._features("", "name" * 15 + "1" * 50 + "@example.com", "")
+    assert "at True" in features and f"core a{'9' * 20}@a.a" in features
+
+
 def test_masking_keeps_columns_and_nulls(docs):
     out = personal_data.mask_personal_data(docs)
     assert out.columns == docs.columns and texts_of(out) == texts_of(docs)
