@@ -13,9 +13,9 @@ documents.
    ones by document.
 3. Only fragments whose smallest hash several documents have come back to their
    documents and are sent with text.
-4. A shard builds the suffix array of its fragments by induced sorting, and finds
-   runs of suffixes with a common prefix of 50 bytes, in text order. All but the
-   smallest id's go.
+4. A shard builds the suffix array of its fragments by induced sorting and, in
+   text order, the common prefixes of neighbours in it. Neighbours that share 50
+   bytes form a group, of which all but the smallest id's go.
 
 A passage that very many documents share begins and ends in fragments that differ
 in every document and still have one smallest hash. Such crowded hashes are found
@@ -41,7 +41,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reconcilia.llm.suffixes import suffix_array
+from reconcilia.llm.suffixes import common_prefixes, suffix_array
 from reconcilia.llm.words import Words, pieces
 
 LENGTH = 50
@@ -135,8 +135,9 @@ def _repeats(doc: np.ndarray, start: np.ndarray, count: np.ndarray, data: np.nda
     offset = np.arange(len(data)) - np.repeat(np.cumsum(size) - size, size)
     counts = offset < count[piece]  # where a whole string starts
     suffixes = suffix_array(data, LENGTH, spans)
-    suffixes = suffixes[counts[suffixes]]
-    prefix = spans(suffixes, suffixes + LENGTH)
+    prefix = np.cumsum(common_prefixes(data, suffixes, LENGTH)[suffixes] < LENGTH)
+    whole = counts[suffixes]
+    suffixes, prefix = suffixes[whole], prefix[whole]
     group = np.flatnonzero(np.append(True, prefix[1:] != prefix[:-1]))
     owner = doc[piece[suffixes]]
     earliest = np.repeat(np.minimum.reduceat(owner, group), np.diff(np.append(group, len(owner))))

@@ -91,3 +91,26 @@ def suffix_array(data: np.ndarray, depth: int, spans: Callable[[np.ndarray, np.n
         names = np.unique(names * (len(names) + 1) + after, return_inverse=True)[1]
         covered *= 2
     return _induce(data, leftmost[np.argsort(names, kind="stable")])
+
+
+def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
+    """For each suffix, in text order, how many bytes it shares with the one before
+    it in ``order``, up to ``depth``.
+
+    Bytes are compared eight at a time; only suffixes that agree so far go on.
+    """
+    n = len(data)
+    before = np.zeros(n, np.int64)
+    before[order[1:]] = order[:-1]
+    eights = np.lib.stride_tricks.as_strided(np.append(data, np.zeros(depth + 8, np.uint8)), (n + depth, 8), (1, 1)).view("<u8")[:, 0]
+    shared = np.full(n, depth)
+    equal = np.arange(n)
+    for done in range(0, depth, 8):
+        differ = eights[np.minimum(equal + done, n)] ^ eights[np.minimum(before[equal] + done, n)]
+        ends = differ != 0
+        lowest = differ[ends] & (~differ[ends] + np.uint64(1))
+        shared[equal[ends]] = done + np.log2(lowest.astype(float)).astype(np.int64) // 8
+        equal = equal[~ends]
+    shared = np.minimum(np.minimum(shared, depth), n - np.maximum(np.arange(n), before))
+    shared[order[:1]] = 0
+    return shared

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from reconcilia.llm import chat_format, context_mixing, fingerprints, near_duplicates, personal_data, quality_rules, repeated_passages, site_quality, source_mix
 from reconcilia.llm.byte_pairs import Vocabulary
-from reconcilia.llm.suffixes import suffix_array
+from reconcilia.llm.suffixes import common_prefixes, suffix_array
 from reconcilia.llm.words import Words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -135,6 +135,8 @@ def test_suffix_array(letters, size):
     data[size // 2 : size // 2 + size // 4] = data[: size // 4]
     order = suffix_array(data, size, Words(data, np.array([0, size]), lower=False).spans)
     assert order.tolist() == sorted(range(size), key=lambda i: data[i:].tobytes())
+    pairs = {b: os.path.commonprefix([data[a : a + 50].tobytes(), data[b : b + 50].tobytes()]) for a, b in zip(order, order[1:])}
+    assert common_prefixes(data, order, 50).tolist() == [len(pairs.get(i, b"")) for i in range(size)]
 
 
 def test_byte_pairs_match_the_library():
