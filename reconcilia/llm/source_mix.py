@@ -78,12 +78,12 @@ def apportion(rows: DataFrame, group: list[str], votes: str, seats: str, name: s
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int = MOST_REPEATS,
-        block_words: int = BLOCK_WORDS, seed: int = SEED) -> DataFrame:
+        block_words: int = BLOCK_WORDS, seed: int = SEED, keep: tuple[str, ...] = ()) -> DataFrame:
     """For each document (``doc_id``, ``source``, ``text``) its ``size``, its
     source's ``source_size`` and ``target``, and ``taken``: the words the mix
     takes from it, counting repeats. Sources take the weights in turn, in the
-    order of their names."""
-    sizes = saved(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    order of their names. The columns in ``keep`` pass through."""
+    sizes = saved(docs.select("doc_id", *keep, "source", word_count(F.col("text")).alias("size")), "sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.ceil(F.sqrt(F.count("*"))).alias("shards"))
     sources = source_targets(totals, weights, most_repeats).withColumn("_all", F.floor(F.sum("source_size").over(Window.partitionBy()) / block_words))
     sources = apportion(sources.withColumn("_one", F.lit(1)), ["_one"], "target", "_all", "blocks", ["source"]).drop("_one", "_all")
@@ -103,15 +103,17 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_repeats: int =
     rounds = F.floor(F.col("quota") / F.greatest("line", F.lit(1)))
     once_more = F.greatest(F.least(F.col("start") + F.col("size"), rest) - F.col("start"), F.lit(0))
     return (placed.join(quotas, placed["source"].eqNullSafe(quotas["_source"]) & (placed["shard"] == quotas["_shard"]))
-            .select("doc_id", "size", "source_size", "target", (rounds * F.col("size") + once_more).cast("long").alias("taken")))
+            .select("doc_id", *keep, "size", "source_size", "target", (rounds * F.col("size") + once_more).cast("long").alias("taken")))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix has them: each document as often as it is taken, with
     its columns as they were. Documents stay whole, so the one at the end of a
-    shard's quota is taken if at least half of it is inside."""
-    times = mix(docs).select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")).where("_times > 0").dropDuplicates(["doc_id"])
-    return (docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    shard's quota is taken if at least half of it is inside. Rows are numbered
+    first, since ids may be null or occur twice."""
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    times = mix(rows, keep=("_row",)).select("_row", F.round(F.try_divide("taken", "size")).cast("int").alias("_times")).where("_times > 0")
+    return (rows.join(times, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
             .select(*docs.columns))
 
 

@@ -180,6 +180,13 @@ def test_source_mix(docs, empty):
     assert source_mix.mix(empty).count() == 0
 
 
+def test_mixed_documents_keep_rows_without_id(spark):
+    rows = [(None, "a", "one " * 64), (None, "a", "two " * 64), (7, "a", "three " * 64), (7, "a", "four " * 64), (8, "a", " "), (9, "a", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken = [tuple(r) for r in source_mix.mixed_documents(docs).collect()]
+    assert Counter(taken) == Counter(rows[:4])
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     votes = [53, 24, 23, 7, 1]
     rows = spark.createDataFrame([(1, i, v, 11) for i, v in enumerate(votes)], "g int, party int, votes long, seats long")
