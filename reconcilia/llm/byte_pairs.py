@@ -37,7 +37,7 @@ _CONTROLS = re.compile("[\x1c-\x1f]")
 _SPACE = regex.compile(r"\p{White_Space}+")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The letter that stands for each byte in vocabulary strings: printable
     Latin-1 stands for itself, the others follow from U+0100 on."""
     own = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -66,7 +66,7 @@ class Vocabulary:
         self.letters = {c: i for c, i in ids.items() if len(c) == 1}
         self.ends = {c: ids[c + self.end] for c in self.letters}
         # The file's own rules split other texts; plain ASCII needs the pattern alone.
-        self.bytes = {b: letter for b, letter in enumerate(_byte_letters())}
+        self.bytes = {b: letter for b, letter in enumerate(byte_letters())}
         rules = Tokenizer.from_str(content)
         self.normalize, self.split = rules.normalizer.normalize_str, rules.pre_tokenizer.pre_tokenize_str
         self.pattern = regex.compile(next(x["pattern"]["Regex"] for x in spec["pre_tokenizer"]["pretokenizers"] if x["type"] == "Split"))
