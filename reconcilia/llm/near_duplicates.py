@@ -15,9 +15,10 @@ least 0.75, and linked documents form groups.
 4. Candidates whose similarity, estimated from bit counts and corrected for
    chance agreement, is far below the threshold are dropped. The others are
    compared on their full sets.
-5. Where a bucket still holds several groups, documents of different groups are
-   compared by their bits in bounded blocks, and the close ones again on their
-   full sets. So no link depends on which member a star was built around.
+5. Where a bucket still holds several groups, documents of different groups meet in
+   bounded cells. There they are compared by their bits and, if close, on their full
+   sets, until the groups are joined. So no link depends on which member a star was
+   built around, and no step makes more links than there are members.
 
 A pair at the threshold shares no band key with probability 5e-6, and is dropped
 by its estimate with probability below 1e-5. Shingles are compared by 64-bit
@@ -48,7 +49,9 @@ HASHES, ROWS, BITS = 128, 4, 4
 BANDS = HASHES // ROWS
 # Five standard errors below the threshold.
 LEAST_ESTIMATE = 0.55
-BLOCK = 2048
+# Members of a bucket that meet in one cell, and their place there.
+BLOCK = 1024
+WHOLE, ROW, COLUMN = 0, 1, 2
 
 _rng = np.random.default_rng(77)
 _XOR = _rng.integers(0, 1 << 63, HASHES, dtype=np.uint64)
@@ -155,47 +158,112 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.mapInArrow(run, "a long, b long")
 
 
-def _cross_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of close documents of different groups in one bucket.
-
-    ``members`` has ``key``, ``id``, ``component`` and ``planes``. Large buckets
-    are dealt into blocks, and every two blocks meet in a task of their own.
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of whole cells from batches that are sorted by their first column."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        rest = table if rest is None else pa.concat_tables([rest, table])
+        cell = rest.column(0).to_numpy()
+        cut = int(np.searchsorted(cell, cell[-1])) if len(cell) else 0  # the last cell may go on in the next batch
+        if cut:
+            yield rest[:cut].combine_chunks()
+            rest = rest[cut:]
+    if rest is not None and len(rest):
+        yield rest.combine_chunks()
+
+
+def _close_pairs(cells: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``cells`` that lie in one cell, belong to different groups and may be
+    similar enough by their set sizes and bits, with their estimated similarity."""
+    cell, group, size, role = (cells[c].to_numpy() for c in ("cell", "component", "size", "role"))
+    planes = cells["planes"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, BITS, 2)
+    none = np.zeros(0, np.int64)
+    out, step, rows = [(none, none, np.zeros(0))], 1, np.arange(len(cell))
+    while len(rows := rows[rows + step < len(cell)]) and len(rows := rows[cell[rows] == cell[rows + step]]):
+        other = rows + step
+        at = rows[(group[rows] != group[other]) & ((role[rows] == WHOLE) | (role[rows] != role[other]))
+                  & (100 * np.minimum(size[rows], size[other]) >= PERCENT * np.maximum(size[rows], size[other]))]
+        differ = np.bitwise_or.reduce(planes[at] ^ planes[at + step], axis=1)
+        agree = 1 - np.bitwise_count(differ).sum(axis=1) / HASHES
+        estimate = (agree - 2.0**-BITS) / (1 - 2.0**-BITS)
+        close = estimate >= LEAST_ESTIMATE
+        out.append((at[close], at[close] + step, estimate[close]))
+        step += 1
+    return tuple(np.concatenate(x) for x in zip(*out))
+
+
+def _deal(members: DataFrame) -> DataFrame:
+    """Deal the members of every bucket that holds several groups into cells, so that
+    any two of different groups meet in one.
+
+    Members outside the bucket's largest group meet all others. They are dealt into
+    rows of cells and all members into columns, so a huge group that shares its bucket
+    with a few strays is copied once, and never meets itself.
     """
-    blocks = members.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count_distinct("component").alias("groups")).where("groups > 1")
-    dealt = (members.join(blocks, "key").withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select(F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("cell"), "id", "component", "planes"))
-
-    def compare(cell, ident, group, planes) -> tuple[np.ndarray, np.ndarray]:
-        out, step = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 1
-        rows = np.arange(len(cell))
-        while len(rows := rows[rows + step < len(cell)]) and len(rows := rows[cell[rows] == cell[rows + step]]):
-            at = rows[group[rows] != group[rows + step]]
-            differ = planes[at] ^ planes[at + step]
-            word = np.bitwise_or.reduce(differ.reshape(len(at), BITS, 2), axis=1)
-            agree = 1 - np.bitwise_count(word).sum(axis=1) / HASHES
-            close = at[(agree - 2.0**-BITS) / (1 - 2.0**-BITS) >= LEAST_ESTIMATE]
-            out.append((ident[close], ident[close + step]))
-            step += 1
-        return tuple(np.concatenate(x) for x in zip(*out))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = None
-        for batch in batches:
-            now = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(3)] + [
-                batch.column(3).flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(-1, BITS * 2)]
-            rest = now if rest is None else [np.concatenate(x) for x in zip(rest, now)]
-            if not len(rest[0]):
-                continue
-            cut = int(np.searchsorted(rest[0], rest[0][-1]))  # the last cell may go on in the next batch
-            a, b = compare(*[x[:cut] for x in rest])
-            rest = [x[cut:] for x in rest]
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-        if rest is not None:
-            a, b = compare(*rest)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-
-    return dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
+    groups = members.groupBy("key", "component").agg(F.count("*").alias("n"))
+    buckets = groups.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"),
+                                        (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK)
+    upto = lambda n: F.sequence(F.lit(0).cast("long"), blocks(n) - 1)
+    own = lambda n: F.pmod(F.xxhash64("id"), blocks(n))
+    place = lambda row, column, role: F.struct(row.alias("row"), column.alias("column"), F.lit(role).alias("role"))
+    columns = F.transform(upto("others"), lambda i: place(i, own("n"), COLUMN))
+    rows = F.when(F.col("component") != F.col("largest"), F.transform(upto("n"), lambda i: place(own("others"), i, ROW))).otherwise(F.array().cast("array<struct<row:bigint,column:bigint,role:int>>"))
+    whole = F.array(place(F.lit(0).cast("long"), F.lit(0).cast("long"), WHOLE))
+    return (members.join(buckets, "key").withColumn("place", F.explode(F.when(F.col("n") <= BLOCK, whole).otherwise(F.concat(columns, rows))))
+            .select(F.xxhash64("key", "place.row", "place.column").alias("cell"), "id", "component", "size", "place.role", "planes"))
+
+
+def _links_between_groups(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that join different groups of one bucket.
+
+    ``members`` has ``key``, ``id``, ``component``, ``size`` and ``planes``. A first pass
+    over the bits keeps the members that are close to one of another group. They meet
+    again with their texts; a link is confirmed on full sets, joins its groups, and
+    makes all further pairs of the two needless. So no cell gives more links than it
+    has members.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in _whole_cells(batches):
+            a, b, _ = _close_pairs(cells)
+            yield from cells.take(np.unique(np.concatenate([a, b]))).to_batches()
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cells in _whole_cells(batches):
+            a, b, estimate = _close_pairs(cells)
+            order = np.lexsort((-estimate, cells["cell"].to_numpy()[a]))
+            ids, groups = cells["id"].to_numpy(), cells["component"].to_pylist()
+            above, sets, links, here = {}, {}, [], None
+
+            def top(group: int) -> int:
+                while (up := above.get(group, group)) != group:
+                    above[group] = above.get(up, up)
+                    group = up
+                return group
+
+            def shingles(row: int) -> np.ndarray:
+                if row not in sets:
+                    sets[row] = np.sort(np.concatenate([shingle_sets(w)[0] for w in pieces(cells["text"][row : row + 1], lower=True)]))
+                return sets[row]
+
+            for i in order.tolist():
+                x, y = int(a[i]), int(b[i])
+                if (cell := cells["cell"][x]) != here:
+                    here, sets = cell, {}
+                if top(groups[x]) != top(groups[y]):
+                    both = np.sort(np.concatenate([shingles(x), shingles(y)]), kind="stable")
+                    shared = int((both[1:] == both[:-1]).sum())
+                    if 100 * shared >= PERCENT * (len(both) - shared):
+                        above[top(groups[x])] = top(groups[y])
+                        links.append((ids[x], ids[y]))
+            found = np.array(links, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
+
+    dealt = _deal(members)
+    near = dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(keep, dealt.schema)
+    near = saved(near, "near_groups").join(texts, "id").select(*dealt.columns, "text")
+    return near.repartition("cell").sortWithinPartitions("cell").mapInArrow(confirm, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -209,7 +277,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classed = saved(classed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("class_id")).alias("class_id")), "classes")
 
     first = classed.where("doc_id = class_id").select(F.col("doc_id").alias("id")).distinct()
-    planes = sketched.select(F.col("doc_id").alias("id"), "planes")
+    planes = sketched.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "planes")
     rows = sketched.select(F.col("doc_id").alias("id"), F.explode("bands").alias("key")).join(first, "id").distinct()
     centres = rows.groupBy("key").agg(
         F.min_by("id", F.xxhash64("id")).alias("one"), F.max_by("id", F.xxhash64("id")).alias("two"), F.count("*").alias("n")).where("n > 1")
@@ -219,17 +287,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     planes = saved(planes.join(met, "id").dropDuplicates(["id"]), "candidate_planes")
 
     stars = buckets.select(F.explode(F.array("one", "two")).alias("a"), F.col("id").alias("b")).where("a != b").distinct()
-    close = (stars.join(planes.select(F.col("id").alias("b"), F.col("planes").alias("y")), "b")
-             .join(planes.select(F.col("id").alias("a"), F.col("planes").alias("x")), "a")
+    close = (stars.join(planes.select(F.col("id").alias("b"), F.col("planes").alias("y"), F.col("size").alias("size_b")), "b")
+             .join(planes.select(F.col("id").alias("a"), F.col("planes").alias("x"), F.col("size").alias("size_a")), "a")
+             .where(100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b"))
              .where(_estimate("x", "y") >= LEAST_ESTIMATE).select("a", "b"))
     links = saved(_confirm(close, texts), "confirmed")
     groups = components(links)
 
     members = (buckets.select("key", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-               .join(planes, "id").select("key", "id", F.coalesce("component", "id").alias("component"), "planes"))
-    more = _cross_pairs(members).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+               .join(planes, "id").select("key", "id", F.coalesce("component", "id").alias("component"), "size", "planes"))
     joined = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).where("a != b")
-    groups = components(joined.unionByName(_confirm(more, texts)))
+    groups = components(joined.unionByName(_links_between_groups(members, texts)))
 
     return (classed.join(groups, classed["class_id"] == groups["node"], "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id", "doc_id").alias("component_id"))
@@ -237,11 +305,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group, with its columns as they were. Documents with
-    a null id are kept; of repeated rows with one id, one is kept."""
-    extra = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
-    known = docs.where("doc_id is not null").join(extra, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id"])
-    return known.unionByName(docs.where("doc_id is null"))
+    """One document of each group, with its columns as they were.
+
+    Documents without an id, or with an id that others have too, are told apart by a
+    hash of their text: repeated rows become one, different texts are judged alone.
+    """
+    unclear = saved(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("_id")), "unclear_ids")
+    known = docs.join(unclear, docs["doc_id"].eqNullSafe(unclear["_id"]), "left_anti").withColumn("_key", F.col("doc_id"))
+    hashed = (docs.join(unclear, docs["doc_id"].eqNullSafe(unclear["_id"]), "left_semi")
+              .withColumn("_key", F.xxhash64("doc_id", "text")).dropDuplicates(["_key"]))
+    keyed = known.unionByName(hashed)
+    extra = saved(near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text")).where("not kept").select(F.col("doc_id").alias("_key")), "extra_copies")
+    return keyed.join(extra, "_key", "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

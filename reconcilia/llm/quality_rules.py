@@ -85,9 +85,9 @@ def text_counts(texts: pa.Array) -> list[pa.Array]:
     return [pa.array(x, pa.int64()) for x in np.concatenate(parts, axis=1)]
 
 
-def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with the counts in place of the text."""
-    return map_texts(docs, text, [T.StructField(c, T.LongType()) for c in COUNTS], text_counts)
+def measure(docs: DataFrame, text: str = "text", keep: bool = False) -> DataFrame:
+    """``docs`` with the counts in place of the text, or beside it."""
+    return map_texts(docs, text, [T.StructField(c, T.LongType()) for c in COUNTS], text_counts, keep)
 
 
 def loss_p_value(lost: int, good: int, most: float) -> float:
@@ -153,9 +153,10 @@ def reject_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     them, so that whole texts never go through a shuffle.
     """
     cutoffs = choose_cutoffs(measure(docs.select("doc_id", F.col("lang").alias("stratum"), "text")), labels)
-    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
-    judged = judge(measure(docs.select(row, docs["lang"].alias("stratum"), docs["text"])), cutoffs)
-    return judged.where("kept").select("row.*")
+    named = docs.toDF(*[f"_{i}" for i in range(len(docs.columns))])
+    text, lang = (f"_{docs.columns.index(c)}" for c in ("text", "lang"))
+    judged = judge(measure(named.withColumn("stratum", F.col(lang)), text, keep=True), cutoffs)
+    return judged.where("kept").select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(docs.columns)])
 
 
 def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:

@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,20 +36,54 @@ UNIT = 1_000_000_000
 COMPARED_AT_ONCE = 512
 # Terms that wait before the dominated ones among them are dropped.
 WAITING = 1 << 16
-
-
-def _lowered(word: Column) -> Column:
-    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.when(word.rlike("[A-Z]"), F.translate(word, capitals, capitals.lower())).otherwise(word)
+PIECE_BYTES = 8 << 20
+
+# Every byte as part of a term in lower case, or as a space.
+_LETTERS = np.arange(256, dtype=np.uint8)
+_LETTERS[65:91] += 32
+_LETTERS[[b for b in range(128) if not chr(b).isalpha()]] = 32
+
+
+def _count(texts: pa.Array, group: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+    """Group, term, occurrences and documents of every term that some texts have in each
+    of their groups."""
+    texts = texts.cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    letters = _LETTERS[np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]] if data is not None else b""
+    words = pc.split_pattern(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(bounds - bounds[0]), pa.py_buffer(letters)), " ")
+    terms = words.flatten().dictionary_encode()
+    size = max(len(terms.dictionary), 1)
+    text = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy())
+    of_text, n = np.unique(text * size + terms.indices.to_numpy(), return_counts=True)
+    cells, place = np.unique(group[of_text // size] * size + of_text % size, return_inverse=True)
+    return (cells // size, terms.dictionary.take(pa.array(cells % size)),
+            np.bincount(place, n, len(cells)).astype(np.int64), np.bincount(place, minlength=len(cells)))
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        size = np.cumsum(pc.binary_length(batch.column("text")).to_numpy())
+        at = 0
+        while at < batch.num_rows:
+            to = max(at + 1, int(np.searchsorted(size, (size[at - 1] if at else 0) + PIECE_BYTES, "right")))
+            part, at = batch.slice(at, to - at), to
+            langs, sources = (part.column(c).dictionary_encode() for c in ("lang", "source"))
+            width = len(sources.dictionary)
+            group, terms, n, documents = _count(part.column("text"), langs.indices.to_numpy().astype(np.int64) * width + sources.indices.to_numpy())
+            made = pa.RecordBatch.from_arrays(
+                [langs.dictionary.take(pa.array(group // width)), terms.cast(pa.string()), sources.dictionary.take(pa.array(group % width)),
+                 pa.array(n), pa.array(documents, pa.int64())], names=["lang", "term", "source", "n", "documents"])
+            yield made.filter(pc.not_equal(made.column("term"), ""))
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
     """``lang``, ``term``, ``n`` and ``sources`` (each with its count) of the terms that
-    a language keeps. ``docs`` has ``text``, ``lang`` and ``source``, without nulls."""
-    words = F.filter(F.split("text", r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"), lambda w: w != "")
-    terms = F.transform("terms", lambda t, i: F.struct(t.alias("term"), ((i == 0) | (t != F.get("terms", i - 1))).cast("int").alias("first")))
-    each = docs.select("lang", "source", F.sort_array(F.transform(words, _lowered)).alias("terms")).select("lang", "source", F.inline(terms))
-    by_source = each.groupBy("lang", "term", "source").agg(F.count("*").alias("n"), F.sum("first").alias("documents"))
+    a language keeps. ``docs`` has ``text``, ``lang`` and ``source``, without nulls.
+
+    Tasks count the terms of many texts at once, so what is shuffled are counts."""
+    counted = docs.select("text", "lang", "source").mapInArrow(_count_batches, "lang string, term string, source string, n long, documents long")
+    by_source = counted.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
     return (by_source.groupBy("lang", "term")
             .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "n")).alias("sources"))
             .where(F.col("documents") >= MIN_DOCUMENTS).drop("documents"))

@@ -1,7 +1,7 @@
 """Whole texts as numpy arrays: words, lines and their hashes.
 
 Tasks that look at every word of a corpus work on Arrow batches. A batch is cut
-into pieces of about a megabyte, and each piece becomes a ``Words`` table, so
+into pieces of about a quarter of a megabyte, and each piece becomes a ``Words`` table, so
 memory stays bounded by the piece or by the longest single text.
 
 A word is a run of characters other than space and the control characters tab
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 SPACES = b" \t\n\x0b\x0c\r"
 
 _IS_SPACE = np.zeros(256, bool)
@@ -125,19 +125,21 @@ def pieces(texts: pa.Array, lower: bool, size: int = PIECE_BYTES) -> Iterator[Wo
 
 
 def map_texts(df: DataFrame, text: str, fields: list[T.StructField],
-              compute: Callable[[pa.Array], Iterable[pa.Array]]) -> DataFrame:
+              compute: Callable[[pa.Array], Iterable[pa.Array]], keep: bool = False) -> DataFrame:
     """Replace column ``text`` by columns computed from it, batch by batch.
 
     ``compute`` gets the texts of an Arrow batch and returns one array for each
-    of ``fields``. The other columns pass through; none of them may have the
-    name of a new one.
+    of ``fields``. The other columns pass through, and with ``keep`` the text too; one
+    that has the name of a new column is replaced by it.
     """
-    others = [c for c in df.columns if c != text]
-    schema = T.StructType([df.schema[c] for c in others] + fields)
+    new = {f.name.lower() for f in fields}
+    others = [c for c in df.columns if c != text and c.lower() not in new]
+    passed = others + [text] if keep else others
+    schema = T.StructType([df.schema[c] for c in passed] + fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = list(compute(batch.column(len(others))))
-            yield pa.RecordBatch.from_arrays(batch.columns[: len(others)] + made, names=[f.name for f in schema])
+            yield pa.RecordBatch.from_arrays(batch.columns[: len(passed)] + made, names=[f.name for f in schema])
 
     return df.select(*[df[c] for c in others], df[text]).mapInArrow(run, schema)

@@ -74,12 +74,42 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
-def test_links_missed_by_stars_are_found(spark):
-    rng = np.random.default_rng(1)
-    planes = rng.integers(-(1 << 62), 1 << 62, 8).tolist()
-    members = spark.createDataFrame([(1, i, i % 2, planes) for i in range(5)], "key long, id long, component long, planes array<long>")
-    pairs = {(min(r), max(r)) for r in near_duplicates._cross_pairs(members).collect()}
-    assert pairs == {(a, b) for a in range(5) for b in range(a + 1, 5) if (a - b) % 2}
+def test_links_between_large_groups_of_one_bucket(spark, monkeypatch):
+    """Two groups of near copies and a stray share a bucket. The links found join the same
+    documents as all pairs do, and are fewer than the members."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
+    rng = np.random.default_rng(6)
+    base = [f"w{i}" for i in range(60)]
+    texts = {}
+    for i in range(90):
+        words = list(base)
+        for at in rng.choice(60, 2 + i % 2, replace=False):
+            words[at] = f"edit{rng.integers(5)}"
+        texts[i] = " ".join(words if i < 60 else [*words[:30], *(f"other{j}" for j in range(30))])
+    texts[90] = " ".join(f"stray{i}" for i in range(60))
+    docs = spark.createDataFrame([(i, t) for i, t in texts.items()], "doc_id long, text string")
+    members = near_duplicates.sketch(docs).selectExpr("1L as key", "doc_id as id", "case when doc_id < 40 then 0L else doc_id end as component", "n_shingles as size", "planes")
+    links = [tuple(r) for r in near_duplicates._links_between_groups(members, docs.toDF("id", "text")).collect()]
+
+    def joined(pairs):
+        group = list(range(91))
+        for a, b in pairs:
+            group = [group[a] if g == group[b] else g for g in group]
+        return [group.index(g) for g in group]
+
+    sets = {i: shingles(t) for i, t in texts.items()}
+    similar = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    known = [(0, i) for i in range(1, 40)]
+    assert joined(known + links) == joined(known + similar)
+    cells = near_duplicates._deal(members).select("cell").distinct().count()
+    assert all(pair in {*similar, *((b, a) for a, b in similar)} for pair in links) and len(links) <= 51 * cells
+    assert near_duplicates._deal(members.where("id < 40 or id = 90")).count() <= 41 + 3
+
+
+def test_different_texts_with_one_id_stay(spark):
+    rows = [(1, "one two three four five six"), (1, "seven eight nine ten eleven twelve"), (1, "one two three four five six"), (None, "seven eight nine ten eleven twelve"), (2, None), (None, None)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r["text"] or "" for r in kept) == ["", "", "one two three four five six", "seven eight nine ten eleven twelve"]
 
 
 def test_quality_counts_and_bound(docs, labels, empty):
