@@ -246,9 +246,9 @@ def parse_date(c, layouts=None) -> Column:
     s = strip(c)
     prefixes = {
         "numeric": F.regexp_replace(s, r"[ T].*$", ""),
-        "word": F.initcap(F.lower(F.regexp_replace(s, r"(\s|T(?=[0-9])).*$", ""))),
+        "word": F.initcap(F.lower(F.regexp_extract(s, r"^([0-9]{1,2}-[A-Za-z]{3}-[0-9]{4})(?=$|[ T])", 1))),
         "spaced": F.initcap(F.lower(F.regexp_replace(
-            F.regexp_extract(s, r"^([A-Za-z]{3} [0-9]{1,2}, ?[0-9]{4})(?=$|[ T])", 1), ", ?", " "))),
+            F.regexp_extract(s, r"^([A-Za-z]{3} [0-9]{1,2}, [0-9]{4})(?=$|[ T])", 1), ", ", " "))),
     }
     tries = []
     for name in (layouts or list(DATE_LAYOUTS)):
@@ -370,22 +370,19 @@ def clean_account_type(c) -> Column:
 
 
 def clean_person_name(c) -> Column:
-    """``Last, First Middle`` or ``First Middle Last`` to ``first last``."""
-    cleaned = F.regexp_replace(F.lower(col(c)), r"[^a-z0-9,\s]", " ")
-    parts = F.split(cleaned, ",")
-
+    """``Last, First Middle`` or ``First Middle Last`` to ``first last``; empty
+    pieces between commas do not count."""
     def tokens(text):
-        return F.filter(F.split(strip(F.regexp_replace(text, ",", " ")), r"\s+"), lambda t: t != "")
-
-    all_tokens = tokens(cleaned)
-    last_of_first_part = F.try_element_at(tokens(F.get(parts, F.lit(0))), F.lit(-1))
-    first_of_second_part = F.try_element_at(tokens(F.get(parts, F.lit(1))), F.lit(1))
-    comma_name = F.concat_ws(" ", first_of_second_part, last_of_first_part)
-    first = F.element_at(all_tokens, 1)
-    last = F.element_at(all_tokens, -1)
-    plain_name = F.when(F.size(all_tokens) >= 2, F.concat_ws(" ", first, last)).otherwise(first)
-    name = F.when(F.size(parts) >= 2, comma_name).otherwise(plain_name)
-    return F.when(~is_blank(c) & (F.size(all_tokens) > 0) & (name != ""), name)
+        return F.filter(F.split(F.regexp_replace(text, r"[^a-z0-9\s]", " "), r"\s+"), lambda t: t != "")
+
+    raw = F.lower(col(c))
+    pieces = F.filter(F.split(raw, ","), lambda p: strip(p) != "")
+    last = F.try_element_at(tokens(F.get(pieces, F.lit(0))), F.lit(-1))
+    first = F.try_element_at(tokens(F.get(pieces, F.lit(1))), F.lit(1))
+    words = tokens(raw)
+    plain_name = F.when(F.size(words) >= 2, F.concat_ws(" ", F.element_at(words, 1), F.element_at(words, -1))).otherwise(F.try_element_at(words, F.lit(1)))
+    name = F.when(raw.contains(","), F.concat_ws(" ", first, last)).otherwise(plain_name)
+    return F.when(~is_blank(c) & (name != ""), name)
 
 
 # ---------------------------------------------------------------- booleans

@@ -25,8 +25,9 @@ def crosswalk_table(mapping: DataFrame, sheet: str = "deduction_xwalk") -> DataF
             .filter(F.col("source_name").isNotNull() & F.col("item").isNotNull()))
 
 
-def apply_crosswalk(lines: DataFrame, xwalk: DataFrame, description: str, code: str) -> DataFrame:
-    """Add ``item`` and ``matched_by`` to each line; drop lines that do not map.
+def apply_crosswalk(lines: DataFrame, xwalk: DataFrame, description: str, code: str, mapped: bool = True) -> DataFrame:
+    """Add ``item`` and ``matched_by`` to each line that maps and drop the others, or
+    return just the others (``mapped`` false).
 
     Tried in order: the trimmed description exactly, the description ignoring
     case, the trimmed code exactly, the code ignoring case. The first step with
@@ -34,8 +35,6 @@ def apply_crosswalk(lines: DataFrame, xwalk: DataFrame, description: str, code:
     """
     exact = xwalk.groupBy(F.col("source_name").alias("k")).agg(F.max_by("item", "row_no").alias("v"))
     folded = xwalk.groupBy(F.lower("source_name").alias("k")).agg(F.max_by("item", "row_no").alias("v"))
-    exact = exact
-    folded = folded
     d = C.strip(F.col(description))
     c = C.strip(F.col(code))
     probes = [("_x1", exact, d), ("_x2", folded, F.lower(d)), ("_x3", exact, c), ("_x4", folded, F.lower(c))]
@@ -48,7 +47,7 @@ def apply_crosswalk(lines: DataFrame, xwalk: DataFrame, description: str, code:
                   .when(F.col("_x3").isNotNull() | F.col("_x4").isNotNull(), F.lit("code")))
     return (out.withColumn("item", item).withColumn("matched_by", matched_by)
             .drop(*[p[0] for p in probes])
-            .filter(F.col("item").isNotNull()))
+            .filter(F.col("item").isNotNull() if mapped else F.col("item").isNull()))
 
 
 def amount_or_percent(amount: Column, percent: Column) -> Column:

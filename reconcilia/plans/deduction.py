@@ -20,6 +20,8 @@ from reconcilia.functions import cleanse as C
 from reconcilia.operators import ledger as L
 from reconcilia.operators import status as S
 from reconcilia.operators import summary
+from reconcilia.plans.configuration import bind_roles
+from reconcilia.sources.delimited import scan_delimited
 from reconcilia.sources.tables import read_export, read_mapping, require_columns
 
 DETAIL_COLUMNS = ["entity", "item", "source_item", "target_item", "source_code",
@@ -120,9 +122,19 @@ def audit_frames(src: DataFrame, tgt: DataFrame, mapping: DataFrame, rollup: boo
     require_columns(src, SOURCE_REQUIRED, "source deductions")
     require_columns(tgt, TARGET_REQUIRED, "target deductions")
     require_columns(mapping, ["sheet", "row_no", "target_name", "source_name"], "crosswalk")
+    if L.crosswalk_table(mapping).isEmpty():
+        raise ValueError("crosswalk: no row names both a source and a target deduction")
     return classify(align(source_groups(src, mapping, rollup), target_groups(tgt)))
 
 
+def audit_files(spark: SparkSession, source: str, target: str, mapping: DataFrame, rollup: bool = False) -> DataFrame:
+    """The deduction audit of two delimited text exports. Their columns are found by
+    their headers, so exports may name and order them in their own way."""
+    src, tgt = (bind_roles(scan_delimited(spark, path), table, path)
+                for path, table in ((source, "src_deductions"), (target, "tgt_deductions")))
+    return audit_frames(src, tgt, mapping, rollup)
+
+
 def _load(spark: SparkSession, tables: str):
     return (read_export(spark, tables, "src_deductions"), read_export(spark, tables, "tgt_deductions"),
             read_mapping(spark, tables))
@@ -247,3 +259,36 @@ def approx_deduction_difference_quantiles(spark: SparkSession, tables: str) -> D
     q = F.percentile_approx("d", [0.5, 0.9], 10000)
     return (d.groupBy("item").agg(F.count(F.lit(1)).cast("bigint").alias("pairs"), q.alias("q"))
             .select("item", "pairs", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
+def unmapped_deduction_codes(spark: SparkSession, tables: str) -> DataFrame:
+    """Source deductions that the crosswalk lacks and the audit therefore drops.
+
+    One row per code and description, with the lines, employees and money involved,
+    and the target deduction they probably belong to: the one that most of these
+    employees have in the target for the same amount without a source counterpart.
+    """
+    src, tgt, mapping = _load(spark, tables)
+    return unmapped_groups(src, mapping, audit_frames(src, tgt, mapping))
+
+
+def unmapped_groups(src: DataFrame, mapping: DataFrame, audit: DataFrame) -> DataFrame:
+    """See :func:`unmapped_deduction_codes`; ``audit`` is the deduction audit's detail."""
+    written = lambda c: F.coalesce(F.lower(C.nonblank(c)), F.lit(""))
+    lines = L.apply_crosswalk(valued_lines(src), L.crosswalk_table(mapping), "deduction_description", "deduction_code", mapped=False)
+    lines = lines.select(C.clean_key("associate_id").alias("entity"), written("deduction_code").alias("code"),
+                         written("deduction_description").alias("description"), "_value").filter(F.col("entity").isNotNull())
+    group = ["code", "description"]
+    owed = lines.groupBy(*group, "entity").agg(F.count("*").alias("lines"), F.sum("_value").alias("total"))
+    groups = owed.groupBy(*group).agg(F.sum("lines").alias("lines"), F.count("*").alias("employees"), F.sum("total").cast(C.AMOUNT).alias("total"))
+
+    # Amounts less than a cent apart lie in the same or in neighbouring cents.
+    cent = lambda c: F.floor(F.col(c) * 100)
+    extra = (audit.filter(F.col("status").isin(S.VALUE_MISSING_SOURCE, S.ENTITY_MISSING_SOURCE) & (F.col("target_amount") != 0) & (F.col("item") != ""))
+             .select(F.col("entity").alias("_entity"), "item", "target_amount", F.explode(F.array(*[cent("target_amount") + i for i in (-1, 0, 1)])).alias("_cent")))
+    near = (F.lower("entity") == F.col("_entity")) & (cent("total") == F.col("_cent")) & (F.abs(F.col("total") - F.col("target_amount")) < F.lit(0.01).cast(C.AMOUNT))
+    votes = owed.join(extra, near).groupBy(*group, "item").agg(F.count_distinct("entity").alias("supporters"))
+    best = votes.groupBy(*group).agg(F.min(F.struct((-F.col("supporters")).alias("votes"), "item")).alias("best"))
+    return groups.join(best, group, "left").select(
+        *group, "lines", "employees", "total", F.col("best.item").alias("suggested_item"),
+        F.coalesce(-F.col("best.votes"), F.lit(0)).cast("bigint").alias("supporters"))

@@ -48,6 +48,15 @@ def run_deduction_job(spark: SparkSession, tables: str, out_dir: str, source_nam
     return run_audit(detail, out_dir, "item", S.LEDGER_STATUSES, None, source_name, target_name)
 
 
+def run_deduction_files_job(spark: SparkSession, source: str, target: str, mapping: DataFrame, out_dir: str,
+                            source_name: str = "Source", target_name: str = "Target") -> dict[str, str]:
+    """The deduction audit of two text exports, whose columns are found by their headers."""
+    from reconcilia.plans import deduction
+    tune_session(spark)
+    detail = deduction.audit_files(spark, source, target, mapping)
+    return run_audit(detail, out_dir, "item", S.LEDGER_STATUSES, None, source_name, target_name)
+
+
 def run_prior_payroll_job(spark: SparkSession, tables: str, out_dir: str, source_name: str = "Source",
                           target_name: str = "Target") -> dict[str, str]:
     from reconcilia.plans import payroll

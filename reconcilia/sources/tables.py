@@ -153,7 +153,9 @@ def file_stream(spark: SparkSession, name: str, folder: str, max_files: int | No
 
 def read_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the audit configuration sheets (a small table of fixed size)."""
-    return spark.read.schema(MAPPING_SCHEMA).parquet(table_path(tables_dir, "mapping_sheets"))
+    path = table_path(tables_dir, "mapping_sheets")
+    require_columns(spark.read.parquet(path), ["sheet", "row_no", "target_name", "source_name"], "mapping sheets")
+    return spark.read.schema(MAPPING_SCHEMA).parquet(path)
 
 
 def read_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
