@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from reconcilia.operators import status as S
 from reconcilia.operators import summary
+from reconcilia.operators.report_order import write_in_order
 from reconcilia.session import build_session, shared_dir, tune_session
 from reconcilia.sources.report import read_partitioned, write_report
 
@@ -77,16 +78,20 @@ def run_census_job(spark: SparkSession, tables: str, out_dir: str, profile: str
 def run_contact_job(spark: SparkSession, tables: str, out_dir: str, source_name: str = "Source",
                     target_name: str = "Target") -> dict[str, str]:
     from reconcilia.plans import payment
+    from reconcilia.plans.coverage import audit_coverage_summary
     tune_session(spark)
-    return run_audit(payment.contact_audit(spark, tables), out_dir, "field", S.FIELD_STATUSES, None,
+    return run_audit(payment.contact_audit(spark, tables), out_dir, "field", S.FIELD_STATUSES,
+                     audit_coverage_summary(spark, tables, ["contact"]),
                      source_name, target_name)
 
 
 def run_payment_job(spark: SparkSession, tables: str, out_dir: str, source_name: str = "Source",
                     target_name: str = "Target") -> dict[str, str]:
     from reconcilia.plans import payment
+    from reconcilia.plans.coverage import audit_coverage_summary
     tune_session(spark)
-    return run_audit(payment.payment_audit(spark, tables), out_dir, "field", S.FIELD_STATUSES, None,
+    return run_audit(payment.payment_audit_fixed(spark, tables), out_dir, "field", S.FIELD_STATUSES,
+                     audit_coverage_summary(spark, tables, ["payment"]),
                      source_name, target_name)
 
 
@@ -99,6 +104,30 @@ def run_withholding_job(spark: SparkSession, tables: str, out_dir: str, source_n
                      source_name, target_name)
 
 
+def run_declared_withholding_job(spark: SparkSession, tables: str, out_dir: str, source_name: str = "Source",
+                                 target_name: str = "Target", rules: dict[str, str] | None = None) -> dict[str, str]:
+    """The withholding audit with declared rules, and the employees that the target lacks."""
+    from reconcilia.plans import withholding
+    from reconcilia.plans.coverage import audit_coverage_summary
+    from reconcilia.plans.declared import withholding_declared_audit
+    tune_session(spark)
+    paths = run_audit(withholding_declared_audit(spark, tables, rules), out_dir, "field_key", S.FIELD_STATUSES,
+                      audit_coverage_summary(spark, tables, ["withholding"]), source_name, target_name)
+    return paths | write_report({"missing_employees": withholding.withholding_missing_entities(spark, tables)}, out_dir)
+
+
+def run_ordered_reports(spark: SparkSession, tables: str, out_dir: str, source_name: str = "Source",
+                        target_name: str = "Target") -> dict[str, str]:
+    """The census, contact and withholding reports, each in reading order."""
+    from reconcilia.plans.reports import ORDERED_REPORTS, order_report
+    tune_session(spark)
+    rows = _with_labels(order_report(spark, tables), source_name, target_name)
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ORDERED_REPORTS}
+    for name, path in paths.items():
+        write_in_order(rows.where(F.col("report") == name), ["position"], path)
+    return paths
+
+
 DEDUCTION_DETAIL_SCHEMA = T.StructType([
     T.StructField("entity", T.StringType()), T.StructField("item", T.StringType()),
     T.StructField("source_item", T.StringType()), T.StructField("target_item", T.StringType()),
@@ -118,7 +147,8 @@ def write_audit_report(spark: SparkSession, tables: str, out_dir: str | None = N
 
 
 JOBS = {"deduction": run_deduction_job, "prior_payroll": run_prior_payroll_job, "census": run_census_job,
-        "contact": run_contact_job, "payment": run_payment_job, "withholding": run_withholding_job}
+        "contact": run_contact_job, "payment": run_payment_job, "withholding": run_withholding_job,
+        "declared_withholding": run_declared_withholding_job, "ordered": run_ordered_reports}
 
 
 def main(argv: list[str] | None = None) -> None:

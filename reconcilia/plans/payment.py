@@ -40,9 +40,13 @@ def _any_filled(cols: list[str]) -> Column:
     return out
 
 
+def in_section(section: str) -> Column:
+    """Whether a row of the shared sheet fills a column of the section."""
+    return _any_filled(PAYMENT_COLUMNS if section == "payment" else CONTACT_COLUMNS)
+
+
 def target_section(tgt: DataFrame, section: str) -> DataFrame:
-    cols = PAYMENT_COLUMNS if section == "payment" else CONTACT_COLUMNS
-    return tgt.filter(_any_filled([c for c in cols if c in tgt.columns]))
+    return tgt.filter(in_section(section))
 
 
 def _keyed(df: DataFrame, id_col: str) -> DataFrame:
@@ -159,24 +163,22 @@ def align_contact_occurrences(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- comparison profile
 
-def profile_kind(field: str) -> str:
-    """Payment/contact rule kind by the first keyword of the target field."""
-    f = field.lower()
-    checks = [
-        ("phone", any(w in f for w in ["phone", "mobile"])),
-        ("zip", any(w in f for w in ["zip", "postal"])),
-        ("routing", "routing" in f),
-        ("account_number", "account number" in f),
-        ("date", any(w in f for w in ["date", "dob", "birth", "effective"])),
-        ("name", "name" in f),
-        ("distribution", any(w in f for w in ["distribution", "deposit type"])),
-        ("account_type", "account" in f and "type" in f),
-        ("number", any(w in f for w in ["salary", "rate", "hours", "amount", "percent", "priority"])),
-    ]
-    for kind, hit in checks:
-        if hit:
-            return kind
-    return "text"
+# Rule kinds by words in the target field's name; the first that fits decides.
+# Words joined by + must all occur.
+PROFILES = {
+    "payment": {"routing": ["routing"], "account_number": ["account number"], "distribution": ["distribution", "deposit type"],
+                "account_type": ["account+type"], "number": ["percent", "amount", "priority"], "name": ["name"]},
+    "contact": {"phone": ["phone", "mobile"], "name": ["name"]},
+}
+
+
+def profile_kind(field: str, profile: str, overrides: dict[str, str] | None = None) -> str:
+    """The rule kind of a target field in an audit's profile. ``overrides`` names the
+    kind of single fields outright."""
+    if overrides and field in overrides:
+        return overrides[field]
+    name = field.lower()
+    return next((kind for kind, words in PROFILES[profile].items() if any(all(w in name for w in x.split("+")) for x in words)), "text")
 
 
 def _pay_number(c) -> Column:
@@ -194,10 +196,8 @@ def _account_type(p: R.Prepared) -> Column:
 # columns (see reconcilia.operators.rules.prepare).
 PROFILE_FORMS = {
     "phone": lambda p: C.last10_from_digits(p.digits),
-    "zip": lambda p: F.lpad(p.digits, 5, "0"),
     "routing": lambda p: C.pad_nine(p.digits),
     "account_number": lambda p: p.digits,
-    "date": R._date,
     "name": lambda p: C.clean_person_name(p.raw),
     "distribution": lambda p: C.distribution_from_fold(p.fold),
     "account_type": _account_type,
@@ -207,8 +207,9 @@ PROFILE_FORMS = {
 
 
 def _bind(spark: SparkSession, tables: str, sheet: str, source_table: str, overrides: dict[str, str]):
-    """(field, source column or None, target column or None) of a field sheet,
-    with derived source fields overriding the mapping."""
+    """(field, source column or None, target column or None, source label) of a field
+    sheet, with derived source fields overriding the mapping. A label that names no
+    column is a constant: the source value of every record."""
     mapping = read_mapping(spark, tables)
     headers = read_headers(spark, tables)
     if not M.key_row(mapping, sheet).collect():
@@ -219,7 +220,7 @@ def _bind(spark: SparkSession, tables: str, sheet: str, source_table: str, overr
     for r in sorted(resolved.collect(), key=lambda r: r["row_no"]):
         field = r["target_name"]
         scol = overrides.get(field, r["resolved_column"])
-        out.append((field, scol, t_lookup.get(M.normalize_name(field))))
+        out.append((field, scol, t_lookup.get(M.normalize_name(field)), r["source_name"]))
     return out
 
 
@@ -229,18 +230,18 @@ def _presence(s: DataFrame, t: DataFrame) -> DataFrame:
     return rows.groupBy("entity").agg((F.bool_or("s") & F.bool_or("t")).alias("entity_present"))
 
 
-def _field_audit(j: DataFrame, fields, key_out: list[Column]) -> DataFrame:
+def _field_audit(j: DataFrame, fields, key_out: list[Column], profile: str, overrides: dict[str, str] | None = None) -> DataFrame:
     """Expand paired records to fields, prepare both values once, derive the
     normal forms by rule kind, and classify."""
     cells = []
-    for field, scol, tcol in fields:
-        cells.append(F.struct(F.lit(field).alias("field"), F.lit(profile_kind(field)).alias("kind"),
+    for field, scol, tcol, label in fields:
+        cells.append(F.struct(F.lit(field).alias("field"), F.lit(profile_kind(field, profile, overrides)).alias("kind"),
                               F.lit("percent" in field.lower()).alias("is_pct"),
-                              (F.col("s_" + scol).cast("string") if scol else F.lit(None).cast("string"))
+                              (F.col("s_" + scol).cast("string") if scol else F.lit(label))
                               .alias("source_value"),
                               (F.col("t_" + tcol).cast("string") if tcol else F.lit(None).cast("string"))
                               .alias("target_value"),
-                              F.lit(scol is not None).alias("s_col"), F.lit(tcol is not None).alias("t_col")))
+                              F.lit(tcol is not None).alias("t_col")))
     expanded = j.select(*key_out, "entity_present", F.col("_in_s").alias("in_s"), F.col("_in_t").alias("in_t"),
                         F.inline(F.array(*cells)))
     prepared = expanded.select("*", *R.prepare(F.col("source_value"), "s_", _pay_number),
@@ -257,7 +258,6 @@ def _field_audit(j: DataFrame, fields, key_out: list[Column]) -> DataFrame:
     same = (F.col("_sn") == F.col("_tn")) | numeric_same
     status = (F.when(~F.col("in_t"), F.lit(S.ENTITY_MISSING_TARGET))
               .when(~F.col("in_s"), F.lit(S.ENTITY_MISSING_SOURCE))
-              .when(~F.col("s_col"), F.lit(S.COLUMN_MISSING_SOURCE))
               .when(~F.col("t_col"), F.lit(S.COLUMN_MISSING_TARGET))
               .when(same, F.lit(S.MATCH))
               .when(F.col("_tn") == "", F.lit(S.VALUE_MISSING_TARGET))
@@ -274,51 +274,75 @@ def contact_audit(spark: SparkSession, tables: str) -> DataFrame:
     tgt = _target_contacts(spark, tables)
     require_columns(src, ["associate_id"], "source contacts")
     require_columns(tgt, ["employee_id"], "target contacts")
-    s_cols = sorted({s for _, s, _ in fields if s})
-    t_cols = sorted({t for _, _, t in fields if t})
+    s_cols = sorted({s for _, s, _, _ in fields if s})
+    t_cols = sorted({t for _, _, t, _ in fields if t})
     s = ordinal(src.select(*CONTACT_KEY, "row_no", *s_cols), CONTACT_KEY, ["row_no"])
     t = ordinal(tgt.select(*CONTACT_KEY, "row_no", *t_cols), CONTACT_KEY, ["row_no"])
     j = align_occurrences(s, t, CONTACT_KEY).join(_presence(src, tgt), "entity", "left")
     keys = [F.col("entity"), F.col("k_name").alias("record_name"), F.col("k_phone").alias("record_phone"),
             F.col("k_relationship").alias("record_relationship"), F.col("occurrence")]
-    out = _field_audit(j, fields, keys)
+    out = _field_audit(j, fields, keys, "contact")
     return out.select("entity", "record_name", "record_phone", "record_relationship", "occurrence", "field",
                       "target_value", "source_value", "status",
                       F.coalesce("entity_present", F.lit(False)).alias("entity_present"))
 
 
-# Target payment fields whose source value is derived from the deposit type.
-DERIVED_PAYMENT_FIELDS = {"Paycheck Distribution": "distribution", "Paycheck Percentage": "percent",
-                          "Paycheck Amount": "amount", "Priority": "priority", "Payment Method": "method"}
+# Payment fields whose values are derived, and the columns that hold them on both sides.
+DERIVED_PAYMENT_FIELDS = {"Paycheck Distribution": "distribution", "Paycheck Percentage": "percent_text",
+                          "Paycheck Amount": "amount_text", "Priority": "priority_text"}
+
+
+def _plain_number(c: str) -> Column:
+    """A decimal as text without trailing zeros."""
+    return F.regexp_replace(F.regexp_replace(F.col(c).cast("string"), r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
 
 
 def derived_accounts(deposits: DataFrame, payments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Source and target accounts with derived distribution, percent, amount and
     priority, and with record keys made from these, so that a full account meets
     the remainder that the target system pays into it."""
-    src = A.rank_priority(A.derive_split(deposits))
-    tgt = A.default_priority(A.infer_remainder(payments))
-    src, tgt = (payment_key(df, "distribution", F.col("amount"), F.col("percent")) for df in (src, tgt))
-    return src, (tgt.withColumn("paycheck_distribution", F.col("distribution"))
-                 .withColumn("paycheck_percentage", F.col("percent").cast("string"))
-                 .withColumn("priority", F.col("priority_clean")))
+    src = A.rank_priority(A.derive_split(deposits)).withColumn("priority_text", F.col("priority").cast("string"))
+    tgt = A.default_priority(A.infer_remainder(payments)).withColumn("priority_text", F.col("priority_clean"))
+    return tuple(payment_key(df, "distribution", F.col("amount"), F.col("percent")).withColumns(
+        {"percent_text": _plain_number("percent"), "amount_text": _plain_number("amount")}) for df in (src, tgt))
 
 
-def payment_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Deposit accounts paired per record key and occurrence, every mapped
-    field classified; derived splits and priorities stand in for raw source
-    columns, inferred remainders and default priorities for target ones."""
-    fields = _bind(spark, tables, "payment", "src_deposits", DERIVED_PAYMENT_FIELDS)
+def _account_fields(spark: SparkSession, tables: str, keys: list[Column], overrides: dict[str, str] | None = None) -> DataFrame:
+    """Deposit accounts paired per record key and occurrence, every mapped field
+    classified."""
+    fields = [(f, s, DERIVED_PAYMENT_FIELDS.get(f, t) if t else None, label)
+              for f, s, t, label in _bind(spark, tables, "payment", "src_deposits", DERIVED_PAYMENT_FIELDS)]
     src, tgt = derived_accounts(_source_deposits(spark, tables), _target_payments(spark, tables))
-    s_cols = sorted({s for _, s, _ in fields if s})
-    t_cols = sorted({t for _, _, t in fields if t})
-    s = ordinal(src.select(*PAYMENT_KEY, "row_no", *s_cols), PAYMENT_KEY, ["row_no"])
-    t = ordinal(tgt.select(*PAYMENT_KEY, "row_no", *t_cols), PAYMENT_KEY, ["row_no"])
-    j = align_occurrences(s, t, PAYMENT_KEY).join(_presence(src, tgt), "entity", "left")
+    sides = [ordinal(df.select(*PAYMENT_KEY, "row_no", *sorted({f[i] for f in fields if f[i]})), PAYMENT_KEY, ["row_no"])
+             for i, df in ((1, src), (2, tgt))]
+    present = _presence(_source_deposits(spark, tables), _target_payments(spark, tables))
+    j = align_occurrences(*sides, PAYMENT_KEY).join(present, "entity", "left")
+    out = _field_audit(j, fields, keys, "payment", overrides)
+    return out.withColumn("entity_present", F.coalesce("entity_present", F.lit(False)))
+
+
+def payment_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Deposit accounts with every mapped field classified; derived splits and
+    priorities stand in for raw source columns, inferred remainders and default
+    priorities for target ones. One text holds the whole record key."""
     record = F.concat_ws("|", "key_kind", "routing", "account", "k_distribution",
                          F.col("k_amount").cast("string"), F.col("k_percent").cast("string"))
-    keys = [F.col("entity"), record.alias("record_key"), F.col("occurrence")]
-    out = _field_audit(j, fields, keys)
+    out = _account_fields(spark, tables, [F.col("entity"), record.alias("record_key"), F.col("occurrence")])
     return out.select("entity", "record_key", "occurrence", F.lit("payment").alias("section"), "field",
-                      "target_value", "source_value", "status",
-                      F.coalesce("entity_present", F.lit(False)).alias("entity_present"))
+                      "target_value", "source_value", "status", "entity_present")
+
+
+def payment_audit_fixed(spark: SparkSession, tables: str) -> DataFrame:
+    """The payment audit with every part of the record key in a column of its own;
+    parts that a key does not use are null."""
+    keys = ["entity", "routing", "account", F.col("k_distribution").alias("distribution"), F.col("k_amount").alias("amount"),
+            F.col("k_percent").alias("percent"), "occurrence"]
+    return _account_fields(spark, tables, keys).select(
+        "entity", "routing", "account", "distribution", "amount", "percent", "occurrence", "field", "source_value", "target_value", "status", "entity_present")
+
+
+def record_pairs(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
+    """How many records the audit compares: per key as many as the side with more has."""
+    sides = source.select(*keys, F.lit(1).alias("s"), F.lit(0).alias("t")).unionByName(target.select(*keys, F.lit(0).alias("s"), F.lit(1).alias("t")))
+    per_key = sides.groupBy(*keys).agg(F.greatest(F.sum("s"), F.sum("t")).alias("records"))
+    return per_key.agg(F.coalesce(F.sum("records"), F.lit(0)).alias("records"))

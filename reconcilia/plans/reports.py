@@ -7,9 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reconcilia.operators import mapping as M
 from reconcilia.operators import status as S
 from reconcilia.operators import summary
+from reconcilia.operators.report_order import numbered
 from reconcilia.plans import census, deduction, payment, payroll, withholding
+from reconcilia.plans.declared import withholding_declared_audit
+from reconcilia.sources.tables import read_mapping
 
 
 def employee_discrepancy_scorecard(spark: SparkSession, tables: str) -> DataFrame:
@@ -94,3 +98,27 @@ def payment_status_matrix(spark: SparkSession, tables: str) -> DataFrame:
 def withholding_status_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Per withholding key: a zero-filled count per status of the typed audit."""
     return summary.status_matrix(withholding.withholding_typed_audit(spark, tables), "field", S.FIELD_STATUSES)
+
+
+ORDERED_REPORTS = ["census", "contact", "withholding"]
+
+
+def order_report(spark: SparkSession, tables: str) -> DataFrame:
+    """The census, contact and withholding reports in the order people read them, rows
+    numbered: by employee, record and the mapping's order of fields."""
+    mapping = M.clean_mapping(read_mapping(spark, tables))
+    place = lambda sheet: F.broadcast(mapping.where(F.col("sheet") == sheet).select(
+        F.col("target_name").alias("field"), F.col("source_name").alias("_source"), F.col("row_no").alias("_place")))
+    record = ["record_name", "record_phone", "record_relationship", "occurrence"]
+    kinds = dict.fromkeys(record, "string") | {"occurrence": "int"}
+    none = {c: F.lit(None).cast(kind) for c, kind in kinds.items()}
+    reports = {
+        "census": census.census_audit_ranked(spark, tables).withColumns(none).join(place("census"), "field"),
+        "contact": payment.contact_audit(spark, tables).join(place("contact"), "field"),
+        "withholding": withholding_declared_audit(spark, tables).withColumnRenamed("field_key", "field").withColumns(none)
+        .join(place("withholding").withColumnRenamed("_source", "source_name"), ["field", "source_name"]),
+    }
+    shown = ["entity", "field", "source_value", "target_value", "status"]
+    rows = reduce(DataFrame.unionByName, [df.select(F.lit(name).alias("report"), *shown, *record, "_place") for name, df in reports.items()])
+    order = [F.col("entity"), *[F.asc_nulls_first(c) for c in record], F.col("_place")]
+    return numbered(rows, "report", order).select("report", "position", *shown)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from reconcilia.plans import (census, cleansing, configuration, deduction, jobs, keys, payment, payroll,
-                              reports, withholding)
+from reconcilia.plans import (census, cleansing, configuration, coverage, declared, deduction, identity, jobs, keys,
+                              payment, payroll, reports, withholding)
 
 QUERIES = {
     "deduction_audit": deduction.deduction_audit,
@@ -103,4 +103,10 @@ QUERIES = {
     "contact_status_matrix": reports.contact_status_matrix,
     "payment_status_matrix": reports.payment_status_matrix,
     "withholding_status_matrix": reports.withholding_status_matrix,
+    "unmapped_deduction_codes": deduction.unmapped_deduction_codes,
+    "match_missing_employees": identity.match_missing_employees,
+    "payment_audit_fixed": payment.payment_audit_fixed,
+    "audit_coverage_summary": coverage.audit_coverage_summary,
+    "withholding_declared_audit": declared.withholding_declared_audit,
+    "order_report": reports.order_report,
 }
