@@ -46,6 +46,7 @@ from reconcilia.llm.words import Words, pieces
 
 LENGTH = 50
 ANCHOR = 16
+ANCHOR_BITS = 40
 SHARD_BYTES = 2_000_000
 PIECE = 1 << 20
 FLUSH_BYTES = 24_000_000
@@ -76,12 +77,23 @@ def _fragments(w: Words) -> tuple[np.ndarray, ...]:
     start = np.flatnonzero(new & inside)
     ends = np.flatnonzero(new | ~inside)
     stop = np.append(ends, n)[np.searchsorted(ends, start, "right")]
-    return least[start], text[start], start, stop - start
+    return least[start] >> np.uint64(64 - ANCHOR_BITS), text[start], start, stop - start
+
+
+def _small(numbers: np.ndarray) -> np.ndarray:
+    """Signed numbers near zero as small unsigned ones."""
+    return (numbers << 1) ^ (numbers >> 63)
+
+
+def _signed(numbers: np.ndarray) -> np.ndarray:
+    return (numbers.view(np.uint64) >> np.uint64(1)).view(np.int64) ^ -(numbers & 1)
 
 
 def _pack(arrays: list[np.ndarray]) -> bytes:
-    """Numbers go byte plane by byte plane, which compresses better."""
-    planes = [a.view(np.uint8).reshape(-1, 8).T.tobytes() for a in arrays[:-1]]
+    """Numbers go byte plane by byte plane, which compresses better; ids as steps
+    from one to the next, and so that most planes are empty."""
+    anchor, doc, start, count, _ = arrays
+    planes = [a.view(np.uint8).reshape(-1, 8).T.tobytes() for a in (anchor, _small(np.diff(doc, prepend=0)), start, _small(count))]
     return zstandard.compress(b"".join([np.int64(len(arrays[0])).tobytes(), *planes, arrays[-1].tobytes()]), 1)
 
 
@@ -90,7 +102,8 @@ def _unpack(blob: bytes) -> list[np.ndarray]:
     n = int(raw[:8].view(np.int64)[0])
     numbers = [raw[8 + 8 * n * i : 8 + 8 * n * (i + 1)].reshape(8, n).T.copy().view(kind).ravel()
                for i, kind in enumerate((np.uint64, np.int64, np.int64, np.int64))]
-    return [*numbers, raw[8 + 32 * n :]]
+    anchor, steps, start, count = numbers
+    return [anchor, np.cumsum(_signed(steps)), start, _signed(count), raw[8 + 32 * n :]]
 
 
 def _deal(held: list[list[np.ndarray]], shards: int, hashes: bool) -> pa.RecordBatch:

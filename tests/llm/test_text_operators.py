@@ -142,6 +142,15 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("size", [0, 1, 1000])
+def test_packed_fragments_round_trip(size):
+    rng = np.random.default_rng(1)
+    ids = rng.integers(-(2**63), 2**63 - 1, size)
+    numbers = [rng.integers(0, 1 << 40, size).astype(np.uint64), ids, rng.integers(0, 9999, size), rng.integers(-50, 50, size)]
+    packed = [*numbers, rng.integers(0, 255, 77).astype(np.uint8)]
+    assert all(np.array_equal(a, b) for a, b in zip(packed, repeated_passages._unpack(repeated_passages._pack(packed)), strict=True))
+
+
 def test_passage_in_all_documents_fills_no_shard(spark, monkeypatch):
     # Made-up texts: one passage between surroundings that differ in every document.
     rng = np.random.default_rng(5)
