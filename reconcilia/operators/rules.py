@@ -7,6 +7,8 @@ a native expression, so comparison never leaves generated code.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -246,6 +248,15 @@ def first_kind(field: str) -> str:
     return "text"
 
 
+def chosen_kind(by_name: Callable[[str], str], kinds: Collection[str], overrides: dict[str, str] | None) -> Callable[[str], str]:
+    """The rule kind of a field: the one that ``overrides`` names, else the one that
+    its name selects."""
+    unknown = set((overrides or {}).values()) - set(kinds)
+    if unknown:
+        raise ValueError(f"no such rule kind in this profile: {', '.join(sorted(unknown))}; there are {', '.join(kinds)}")
+    return lambda field: (overrides or {}).get(field) or by_name(field)
+
+
 def by_kind(kind: Column, p: Prepared, forms: dict) -> Column:
     """One CASE over rule kinds applied to prepared columns."""
     out = None

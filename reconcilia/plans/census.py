@@ -187,8 +187,10 @@ def _scrubs_leaks(field: str) -> bool:
     return not (f == "status" or "employment status" in f)
 
 
-def census_audit_ranked(spark: SparkSession, tables: str) -> DataFrame:
-    """Ranked-survivorship census audit: one row per employee and mapped field.
+def ranked_comparison(spark: SparkSession, tables: str, overrides: dict[str, str] | None = None) -> DataFrame:
+    """Ranked-survivorship census comparison: one row per employee and mapped field,
+    with its rule kind, both normal forms and a status. ``overrides`` names the rule
+    kind of single fields outright.
 
     Stages: join the two survivor rows; expand to cells; prepare each side's
     value once; derive normal forms by rule kind; run the status chain.
@@ -200,7 +202,7 @@ def census_audit_ranked(spark: SparkSession, tables: str) -> DataFrame:
     s_cols = sorted({s for _, s, _ in fields if s})
     t_cols = sorted({t for _, _, t in fields if t})
     j = ranked_sides(pos, cen, s_cols, t_cols)
-    extra = {"kind": R.ranked_kind, "scrub": _scrubs_leaks,
+    extra = {"kind": R.chosen_kind(R.ranked_kind, R.RANKED_FORMS, overrides), "scrub": _scrubs_leaks,
              "is_status": lambda f: "employment status" in f.lower(),
              "is_reason": lambda f: "termination reason" in f.lower(),
              "waive_hourly": R.is_annual_salary_field, "waive_salaried": R.is_hourly_rate_field}
@@ -235,13 +237,18 @@ def census_audit_ranked(spark: SparkSession, tables: str) -> DataFrame:
                     .otherwise(F.lit(S.VALUE_MISSING_TARGET)))
               .when(sn == "", F.lit(S.VALUE_MISSING_SOURCE))
               .otherwise(F.lit(S.MISMATCH)))
-    return staged.select("entity", "employment_status", "pay_type", "field", "target_value",
-                         "source_value", status.alias("status"))
+    return staged.withColumn("status", status)
 
 
-def census_audit_first(spark: SparkSession, tables: str) -> DataFrame:
-    """First-record census audit with the second rule profile (expand, prepare,
-    then one CASE per rule kind)."""
+def census_audit_ranked(spark: SparkSession, tables: str, overrides: dict[str, str] | None = None) -> DataFrame:
+    """The census audit with ranked survivorship."""
+    return ranked_comparison(spark, tables, overrides).select(
+        "entity", "employment_status", "pay_type", "field", "target_value", "source_value", "status")
+
+
+def first_comparison(spark: SparkSession, tables: str, overrides: dict[str, str] | None = None) -> DataFrame:
+    """First-record census comparison with the second rule profile (expand, prepare,
+    then one CASE per rule kind); columns and ``overrides`` as in the ranked one."""
     fields = [(f, s, t) for f, s, t, _ in resolved_fields(spark, tables, "census", SRC, TGT) if s]
     pos, cen = _inputs(spark, tables)
     require_columns(pos, ["associate_id"], "source positions")
@@ -249,7 +256,7 @@ def census_audit_first(spark: SparkSession, tables: str) -> DataFrame:
     s_cols = sorted({s for _, s, _ in fields if s})
     t_cols = sorted({t for _, _, t in fields if t})
     j = first_sides(pos, cen, s_cols, t_cols)
-    extra = {"kind": R.first_kind,
+    extra = {"kind": R.chosen_kind(R.first_kind, [*R.FIRST_FORMS, "reason", "numeric"], overrides),
              "waive_hourly": lambda f: "annual salary" in R._field_words(f),
              "waive_salaried": lambda f: (("hourly" in R._field_words(f) and "rate" in R._field_words(f))
                                           or R.is_weekly_hours_field(f))}
@@ -279,8 +286,13 @@ def census_audit_first(spark: SparkSession, tables: str) -> DataFrame:
               .when(pt.blank, F.lit(S.VALUE_MISSING_TARGET))
               .when(ps.blank, F.lit(S.VALUE_MISSING_SOURCE))
               .otherwise(F.lit(S.MISMATCH)))
-    return staged.select("entity", "field", "employment_status", "target_value", "source_value",
-                         status.alias("status"))
+    return staged.withColumn("status", status)
+
+
+def census_audit_first(spark: SparkSession, tables: str, overrides: dict[str, str] | None = None) -> DataFrame:
+    """The census audit with first-record survivorship."""
+    return first_comparison(spark, tables, overrides).select(
+        "entity", "field", "employment_status", "target_value", "source_value", "status")
 
 
 def census_field_matrix(detail: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Batch job entry points: run an audit over a table folder and write its
 report (detail partitioned by status, field-status matrix, summary) to an
-output folder, replacing any earlier report there.
+output folder, where it takes the place of any earlier report once it is whole.
 
 Run from the command line::
 
@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from reconcilia.operators import status as S
 from reconcilia.operators import summary
 from reconcilia.operators.report_order import write_in_order
-from reconcilia.session import build_session, shared_dir, tune_session
-from reconcilia.sources.report import read_partitioned, write_report
+from reconcilia.session import build_session, saved, shared_dir, tune_session
+from reconcilia.sources.report import publish_report, published_report, read_partitioned
 
 
 def _with_labels(detail: DataFrame, source_name: str, target_name: str) -> DataFrame:
@@ -28,15 +28,15 @@ def _with_labels(detail: DataFrame, source_name: str, target_name: str) -> DataF
 
 
 def run_audit(detail: DataFrame, out_dir: str, group: str, statuses: list[str], summary_df: DataFrame | None,
-              source_name: str, target_name: str) -> dict[str, str]:
-    """Write one audit's report. The detail is persisted once so the three
+              source_name: str, target_name: str, more: dict[str, DataFrame] | None = None) -> dict[str, str]:
+    """Publish one audit's report, with the tables ``more`` beside it. The detail is persisted once so the three
     tables derived from it do not recompute the audit."""
     detail = detail.persist()
     try:
         tables = {"detail": _with_labels(detail, source_name, target_name),
                   "matrix": summary.status_matrix(detail, group, statuses),
                   "summary": summary_df if summary_df is not None else summary.status_totals(detail, statuses)}
-        return write_report(tables, out_dir, partition_by={"detail": "status"})
+        return publish_report(tables | (more or {}), out_dir, partition_by={"detail": "status"})
     finally:
         detail.unpersist()
 
@@ -111,9 +111,24 @@ def run_declared_withholding_job(spark: SparkSession, tables: str, out_dir: str,
     from reconcilia.plans.coverage import audit_coverage_summary
     from reconcilia.plans.declared import withholding_declared_audit
     tune_session(spark)
-    paths = run_audit(withholding_declared_audit(spark, tables, rules), out_dir, "field_key", S.FIELD_STATUSES,
-                      audit_coverage_summary(spark, tables, ["withholding"]), source_name, target_name)
-    return paths | write_report({"missing_employees": withholding.withholding_missing_entities(spark, tables)}, out_dir)
+    return run_audit(withholding_declared_audit(spark, tables, rules), out_dir, "field_key", S.FIELD_STATUSES,
+                     audit_coverage_summary(spark, tables, ["withholding"]), source_name, target_name,
+                     {"missing_employees": withholding.withholding_missing_entities(spark, tables)})
+
+
+def run_workbook_payroll_job(spark: SparkSession, folder: str, out_dir: str, source_name: str = "Source",
+                             target_name: str = "Target") -> dict[str, str]:
+    """The prior payroll audit of every workbook in a folder, with status counts per
+    workbook and a list of the workbooks that could not be audited."""
+    from reconcilia.plans import workbook_payroll as W
+    tune_session(spark)
+    sheets = saved(W.decoded_workbooks(W.workbook_files(spark, folder)), "workbooks")
+    detail = saved(W.audit_workbooks(sheets), "workbook_payroll")
+    return publish_report({
+        "detail": _with_labels(detail, source_name, target_name),
+        "matrix": summary.status_matrix(detail, ["workbook", "item"], S.LEDGER_STATUSES),
+        "summary": detail.groupBy("workbook", "status").agg(F.count("*").alias("rows")),
+        "rejected": W.rejected_workbooks(sheets)}, out_dir, partition_by={"detail": "status"})
 
 
 def run_ordered_reports(spark: SparkSession, tables: str, out_dir: str, source_name: str = "Source",
@@ -142,13 +157,13 @@ def write_audit_report(spark: SparkSession, tables: str, out_dir: str | None = N
     default folder is fixed under the cluster's shared folder, so a rerun
     replaces the previous report."""
     out_dir = out_dir or f"{shared_dir(spark)}/reports/deduction_audit"
-    paths = run_deduction_job(spark, tables, out_dir)
-    return read_partitioned(spark, paths["detail"], DEDUCTION_DETAIL_SCHEMA)
+    run_deduction_job(spark, tables, out_dir)
+    return read_partitioned(spark, published_report(spark, out_dir)["detail"], DEDUCTION_DETAIL_SCHEMA)
 
 
 JOBS = {"deduction": run_deduction_job, "prior_payroll": run_prior_payroll_job, "census": run_census_job,
         "contact": run_contact_job, "payment": run_payment_job, "withholding": run_withholding_job,
-        "declared_withholding": run_declared_withholding_job, "ordered": run_ordered_reports}
+        "declared_withholding": run_declared_withholding_job, "workbook_payroll": run_workbook_payroll_job, "ordered": run_ordered_reports}
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -172,11 +172,8 @@ PROFILES = {
 }
 
 
-def profile_kind(field: str, profile: str, overrides: dict[str, str] | None = None) -> str:
-    """The rule kind of a target field in an audit's profile. ``overrides`` names the
-    kind of single fields outright."""
-    if overrides and field in overrides:
-        return overrides[field]
+def profile_kind(field: str, profile: str) -> str:
+    """The rule kind that a target field's name selects in an audit's profile."""
     name = field.lower()
     return next((kind for kind, words in PROFILES[profile].items() if any(all(w in name for w in x.split("+")) for x in words)), "text")
 
@@ -234,8 +231,9 @@ def _field_audit(j: DataFrame, fields, key_out: list[Column], profile: str, over
     """Expand paired records to fields, prepare both values once, derive the
     normal forms by rule kind, and classify."""
     cells = []
+    kind_of = R.chosen_kind(lambda field: profile_kind(field, profile), PROFILE_FORMS, overrides)
     for field, scol, tcol, label in fields:
-        cells.append(F.struct(F.lit(field).alias("field"), F.lit(profile_kind(field, profile, overrides)).alias("kind"),
+        cells.append(F.struct(F.lit(field).alias("field"), F.lit(kind_of(field)).alias("kind"),
                               F.lit("percent" in field.lower()).alias("is_pct"),
                               (F.col("s_" + scol).cast("string") if scol else F.lit(label))
                               .alias("source_value"),
@@ -266,9 +264,9 @@ def _field_audit(j: DataFrame, fields, key_out: list[Column], profile: str, over
     return staged.withColumn("status", status)
 
 
-def contact_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Emergency contacts paired per record key and occurrence, every mapped
-    field classified."""
+def contact_comparison(spark: SparkSession, tables: str, overrides: dict[str, str] | None = None) -> DataFrame:
+    """Emergency contacts paired per record key and occurrence, every mapped field
+    with its rule kind, both normal forms and a status."""
     fields = _bind(spark, tables, "contact", "src_contacts", {})
     src = _source_contacts(spark, tables)
     tgt = _target_contacts(spark, tables)
@@ -281,7 +279,12 @@ def contact_audit(spark: SparkSession, tables: str) -> DataFrame:
     j = align_occurrences(s, t, CONTACT_KEY).join(_presence(src, tgt), "entity", "left")
     keys = [F.col("entity"), F.col("k_name").alias("record_name"), F.col("k_phone").alias("record_phone"),
             F.col("k_relationship").alias("record_relationship"), F.col("occurrence")]
-    out = _field_audit(j, fields, keys, "contact")
+    return _field_audit(j, fields, keys, "contact", overrides)
+
+
+def contact_audit(spark: SparkSession, tables: str, overrides: dict[str, str] | None = None) -> DataFrame:
+    """The emergency contact audit."""
+    out = contact_comparison(spark, tables, overrides)
     return out.select("entity", "record_name", "record_phone", "record_relationship", "occurrence", "field",
                       "target_value", "source_value", "status",
                       F.coalesce("entity_present", F.lit(False)).alias("entity_present"))
@@ -321,13 +324,18 @@ def _account_fields(spark: SparkSession, tables: str, keys: list[Column], overri
     return out.withColumn("entity_present", F.coalesce("entity_present", F.lit(False)))
 
 
-def payment_audit(spark: SparkSession, tables: str) -> DataFrame:
+def payment_comparison(spark: SparkSession, tables: str, overrides: dict[str, str] | None = None) -> DataFrame:
     """Deposit accounts with every mapped field classified; derived splits and
     priorities stand in for raw source columns, inferred remainders and default
     priorities for target ones. One text holds the whole record key."""
     record = F.concat_ws("|", "key_kind", "routing", "account", "k_distribution",
                          F.col("k_amount").cast("string"), F.col("k_percent").cast("string"))
-    out = _account_fields(spark, tables, [F.col("entity"), record.alias("record_key"), F.col("occurrence")])
+    return _account_fields(spark, tables, [F.col("entity"), record.alias("record_key"), F.col("occurrence")], overrides)
+
+
+def payment_audit(spark: SparkSession, tables: str, overrides: dict[str, str] | None = None) -> DataFrame:
+    """The direct-deposit audit."""
+    out = payment_comparison(spark, tables, overrides)
     return out.select("entity", "record_key", "occurrence", F.lit("payment").alias("section"), "field",
                       "target_value", "source_value", "status", "entity_present")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from reconcilia.plans import (census, cleansing, configuration, coverage, declared, deduction, identity, jobs, keys,
-                              payment, payroll, reports, withholding)
+                              payment, payroll, profiles, reports, withholding, workbook_payroll)
 
 QUERIES = {
     "deduction_audit": deduction.deduction_audit,
@@ -109,4 +109,6 @@ QUERIES = {
     "audit_coverage_summary": coverage.audit_coverage_summary,
     "withholding_declared_audit": declared.withholding_declared_audit,
     "order_report": reports.order_report,
+    "compare_by_profile": profiles.compare_by_profile,
+    "prior_payroll_workbooks": workbook_payroll.prior_payroll_workbooks,
 }

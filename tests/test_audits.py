@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reconcilia.operators import status as S
 from reconcilia.plans import census, deduction, jobs, keys, payment, payroll, reports, withholding
+from reconcilia.sources.report import published_report
 
 FIELD_STATUSES = set(S.FIELD_STATUSES + S.EMPLOYMENT_STATUSES)
 
@@ -111,7 +112,7 @@ def test_report_round_trip_and_rerun_replaces(spark, small_dir, odd_dir):
     assert Counter(map(tuple, first.collect())) == Counter(map(tuple, deduction.deduction_audit(spark, small_dir).collect()))
     second = jobs.write_audit_report(spark, odd_dir, out)
     assert Counter(map(tuple, second.collect())) == Counter(map(tuple, deduction.deduction_audit(spark, odd_dir).collect()))
-    matrix = spark.read.parquet(os.path.join(out, "matrix"))
+    matrix = spark.read.parquet(published_report(spark, out)["matrix"])
     assert matrix.agg(F.sum("total")).collect()[0][0] == second.count()
 
 

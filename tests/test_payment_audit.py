@@ -74,11 +74,10 @@ def test_contact_statuses_and_constants(spark, tables):
     assert found["2", 2, "Relationship"] == ("Friend", "ENTITY_MISSING_SOURCE") and found["3", 1, "Name"] == ("A B", "ENTITY_MISSING_TARGET")
 
 
-def test_rule_kinds_and_overrides():
+def test_rule_kinds():
     kinds = {f: payment.profile_kind(f, "payment") for f in ("Routing Number", "Account Number", "Account Type", "Paycheck Amount", "Bank Name", "Start Date", "Zip")}
     assert list(kinds.values()) == ["routing", "account_number", "account_type", "number", "name", "text", "text"]
     assert payment.profile_kind("Account Number", "contact") == "text"
-    assert payment.profile_kind("Zip", "contact", {"Zip": "account_number"}) == "account_number"
 
 
 def test_compared_records_are_the_audits_rows(spark, tables, odd_dir):
