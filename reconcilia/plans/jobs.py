@@ -131,6 +131,17 @@ def run_workbook_payroll_job(spark: SparkSession, folder: str, out_dir: str, sou
         "rejected": W.rejected_workbooks(sheets)}, out_dir, partition_by={"detail": "status"})
 
 
+def run_withholding_progress_job(spark: SparkSession, tables: str, out_dir: str, source_name: str = "Source",
+                                 target_name: str = "Target") -> dict[str, str]:
+    """Resolved, open and new withholding problems, and their numbers per field."""
+    from reconcilia.plans.declared import withholding_progress
+    tune_session(spark)
+    detail = saved(withholding_progress(spark, tables), "withholding_progress")
+    labels = {f"{c}_label": S.label_column(F.col(c), source_name, target_name) for c in ("status_before", "status_after")}
+    return publish_report({"detail": detail.withColumns(labels),
+                           "summary": detail.groupBy("field_key", "change").agg(F.count("*").alias("rows"))}, out_dir)
+
+
 def run_ordered_reports(spark: SparkSession, tables: str, out_dir: str, source_name: str = "Source",
                         target_name: str = "Target") -> dict[str, str]:
     """The census, contact and withholding reports, each in reading order."""
@@ -163,7 +174,8 @@ def write_audit_report(spark: SparkSession, tables: str, out_dir: str | None = N
 
 JOBS = {"deduction": run_deduction_job, "prior_payroll": run_prior_payroll_job, "census": run_census_job,
         "contact": run_contact_job, "payment": run_payment_job, "withholding": run_withholding_job,
-        "declared_withholding": run_declared_withholding_job, "workbook_payroll": run_workbook_payroll_job, "ordered": run_ordered_reports}
+        "declared_withholding": run_declared_withholding_job, "workbook_payroll": run_workbook_payroll_job,
+        "withholding_progress": run_withholding_progress_job, "ordered": run_ordered_reports}
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -109,6 +109,7 @@ QUERIES = {
     "audit_coverage_summary": coverage.audit_coverage_summary,
     "withholding_declared_audit": declared.withholding_declared_audit,
     "order_report": reports.order_report,
+    "withholding_progress": declared.withholding_progress,
     "compare_by_profile": profiles.compare_by_profile,
     "prior_payroll_workbooks": workbook_payroll.prior_payroll_workbooks,
 }

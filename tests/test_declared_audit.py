@@ -55,6 +55,28 @@ def test_generated_code_compiles(spark, small_dir, capfd):
     assert "failed to compile" not in (log.out + log.err).lower() and "grows beyond 64" not in log.out + log.err
 
 
+def test_progress_since_the_first_entries(spark, small_dir, odd_dir):
+    key = ["entity", "field_key", "source_name"]
+    for folder in (small_dir, odd_dir):
+        rows = declared.withholding_progress(spark, folder).collect()
+        found = {tuple(r[c] for c in key): r for r in rows}
+        assert len(found) == len(rows)
+        problems = {tuple(r[c] for c in key): r["status"] for r in declared.withholding_declared_audit(spark, folder).where("status != 'MATCH'").collect()}
+        assert {k: r["status_before"] for k, r in found.items() if r["change"] != "NEW"} == problems
+        for r in rows:
+            assert r["change"] == {(False, False): "OPEN", (False, True): "RESOLVED", (True, False): "NEW"}[r["status_before"] == "MATCH", r["status_after"] == "MATCH"]
+            assert r["target_value_before"] != r["target_value_after"] or (r["change"] == "OPEN" and r["status_before"] == r["status_after"])
+
+
+def test_latest_value_may_be_blank(spark):
+    wide = len(export_schema("src_tax_setup")) - 2
+    source = spark.createDataFrame([("1", *["5"] * wide, 0)], export_schema("src_tax_setup"))
+    entries = [("1", "K", "500", 0), ("1", "K", "1", 1), ("1", "K", None, 2), ("1", "L", "1", 4), ("1", "L", "500", 5)]
+    target = spark.createDataFrame([(e, k, v, None, None, i) for e, k, v, i in entries], export_schema("tgt_withholding"))
+    cells = declared.declared_cells(source, target, [("K", "State", "state"), ("L", "State", "state")], declared.DEFAULT_RULES, latest=True)
+    assert sorted((r["field_key"], r["target_value"], r["latest_value"]) for r in cells.collect()) == [("K", "500", None), ("L", "1", "500")]
+
+
 def test_coverage_laws(spark, odd_dir):
     found = {(r["audit"], r["metric"]): r["value"] for r in coverage.audit_coverage_summary(spark, odd_dir).collect()}
     assert len(found) == 33
