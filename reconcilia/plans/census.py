@@ -158,13 +158,6 @@ def _val(prefix: str, column: str | None) -> Column:
     return F.col(prefix)[column] if column else F.lit(None).cast("string")
 
 
-def _leak_scrub(field: str, value: Column) -> Column:
-    f = field.lower()
-    if f == "status" or "employment status" in f:
-        return value
-    return F.when(~F.lower(C.strip(value)).isin(LEAKED_STATUS_WORDS) | value.isNull(), value)
-
-
 # ---------------------------------------------------------------- audits
 
 def _field_cells(fields, extra=None) -> Column:
