@@ -1,29 +1,23 @@
-"""Scoring texts with an online mixture of hashed-context bit predictors.
-
-A text is a sequence of lower-cased words and one end. Every word is spelled as
-its bytes and a closing space, every byte as eight binary decisions. Five
-predictors look at different contexts of a decision: the one to four bytes
-before it in the word, and everything since the word's start. Each keeps how
-often either bit followed its context, in slots of one table that contexts are
-hashed to. What a pair of counts says about the next bit is itself learned: an
-adaptive map from count pairs to probabilities refines each prediction. The
-refined predictions are combined in the logistic domain by weights that a gate
-chooses: how often the word's start has been seen. Maps and weights are learned
-online, a step after each batch of words, from counts that leave out the word
-itself.
-
-The bit model learns from each distinct word once, so it knows how new words
-look. A known word's own frequency is exact, and the two are averaged: the share
-of the spelled probability is how often a word of the corpus is new, by the
-share of words seen once (Good-Turing). A text's score is the sum over its words.
-All probabilities add up to one at most; the smoothed frequencies beside them do
-not, since they give every one of endlessly many unknown words the same share.
-
-Contexts do not cross words, so a word always costs the same. The corpus enters
-as word counts, which Spark sums over all training texts; the table of slots and
-the weights have a fixed size however large the corpus is. The most frequent
-words' counts are sent to all tasks, also of fixed size; all other words are
-looked up by a join.
+"""Scoring running text with an online mixture of hashed-context bit predictors.
+
+A text is a sequence of lower-cased words and one end. Every word is predicted from
+the one to three words before it by a mixture of bit predictors (``word_contexts``).
+The counts of what followed each context come from all training texts. They are a
+table that grows with the corpus and is never in one place: every text sends its words
+to the tasks that hold their contexts' hashes, each task learns the maps and weights
+for its contexts, and the prices of the words go back to their texts. Very frequent
+last words are divided by the word before them, and so are dealt to several tasks.
+
+The most frequent words are numbers of a vocabulary, and all others share one number.
+Behind it stands a word's own frequency or, for words that training texts lack, its
+spelling: bytes and a closing space, every byte as eight binary decisions, predicted
+from the bytes before them in the word. How often a rare word is new is told by the
+share of words seen once (Good-Turing), and spelling is learned from just these words,
+as they look most like new ones. Its table of slots has a fixed size: words are short,
+so their inner contexts hardly grow with the corpus.
+
+All probabilities add up to one at most; the smoothed frequencies beside them do not,
+since they give every one of endlessly many unknown words the same share.
 
 Nulls and odd input: a null text counts as empty and is just an end; repeated
 rows are scored alike; without any training text all words are unknown and the
@@ -36,15 +30,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reconcilia.llm.summed_tables import summed_table
-from reconcilia.llm.words import Words, map_texts, mix, pieces
+from reconcilia.llm.word_contexts import SLICE, WORD_BITS, Mixer, plain_price, word_odds
+from reconcilia.llm.words import Words, mix, pieces
 from reconcilia.session import saved
 
-FREQUENT_WORDS = 1 << 17
+RARE, TEXT_END, FIRST_WORD = 1, 2, 3  # numbers of the vocabulary
+FREQUENT_WORDS = (1 << WORD_BITS) - FIRST_WORD
+PART_WORDS = 1 << 19
+MOST_PARTS = 4096
+HOT = 1 << 17
+FLUSH_WORDS, FLUSH_TEXTS = 1 << 20, 1 << 14
 SLOT_BITS = 22
 CONTEXTS = 5
 LEVELS = 16
@@ -158,12 +159,13 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 7 == 2, F.lit(False))
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """``word`` and ``n`` over all ``texts``; ends count as the word END."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """Every ``word`` of ``docs`` and its number ``n`` in texts that are not
+    ``held_out``; ends count as the word END."""
     lower = F.translate(F.coalesce("text", F.lit("")), _UPPER, _UPPER.lower())
-    words = texts.select(F.explode(F.split(lower, r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
-    ends = texts.groupBy().agg(F.count("*").alias("n")).where("n > 0").select(F.lit(END).alias("word"), "n")
-    return words.groupBy("word").agg(F.count("*").alias("n")).unionByName(ends)
+    words = docs.select("held_out", F.explode(F.split(lower, r"[\x20\x09-\x0D]+")).alias("word")).where("word != ''")
+    trained = F.count_if(~F.col("held_out")).alias("n")
+    return words.groupBy("word").agg(trained).unionByName(docs.groupBy().agg(trained).select(F.lit(END).alias("word"), "n"))
 
 
 def _words(batch: pa.RecordBatch) -> list[bytes]:
@@ -219,71 +221,209 @@ def learn_mixture(counts: DataFrame, slots: np.ndarray) -> tuple[np.ndarray, np.
     return learned, weights / total
 
 
+def _hashes(words: list[bytes]) -> np.ndarray:
+    data, size = np.frombuffer(b" ".join(words), np.uint8), np.array([len(w) for w in words], int)
+    start = np.cumsum(size + 1) - size - 1
+    return Words(data, np.array([0, len(data)]), lower=False).spans(start, start + size)
+
+
+def _dealt(part: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple[int, bytes]]:
+    """The columns' bytes for every part that has rows, one column after another."""
+    order = np.argsort(part, kind="stable")
+    columns, (found, first) = [x[order] for x in columns], np.unique(part[order], return_index=True)
+    for one, a, b in zip(found, first, np.append(first[1:], len(part))):
+        yield int(one), b"".join(x[a:b].tobytes() for x in columns)
+
+
+def _columns(payloads: pa.ChunkedArray, kinds: list[str]) -> list[np.ndarray]:
+    """The columns that ``_dealt`` packed, over all payloads."""
+    width, found = sum(np.dtype(k).itemsize for k in kinds), [[np.zeros(0, k)] for k in kinds]
+    for raw in payloads.to_pylist():
+        n, at = len(raw) // width, 0
+        for kind, out in zip(kinds, found):
+            out.append(np.frombuffer(raw, kind, n, at))
+            at += n * np.dtype(kind).itemsize
+    return [np.concatenate(x) for x in found]
+
+
+def _rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows) if rows else [[]] * len(schema), schema)], schema=schema)
+
+
+EVENT, ASK, PRICE = ["u8", "u2", "u2"], ["u8", "u2"], ["u8", "f8", "f8"]
+HELD_OUT = 1 << 15
+DEALT = pa.schema([("part", pa.int32()), ("flush", pa.int64()), ("payload", pa.binary())])
+ANSWERS = pa.schema([("flush", pa.int64()), ("kind", pa.int32()), ("payload", pa.binary())])
+ANSWER = ["u2", "f8", "f8", "f8"]
+
+
+def _events(w: Words, hot: np.ndarray, number: np.ndarray, hashes: np.ndarray, parts: int) -> tuple[np.ndarray, ...]:
+    """Part, packed contexts and place of every word but the texts' first ones.
+    ``number`` and ``hashes`` belong to all words and ends in order."""
+    text = np.repeat(np.arange(w.n_texts), w.count + 1)
+    place = np.arange(len(text)) - np.repeat(w.first[:-1] + np.arange(w.n_texts), w.count + 1)
+    at = np.flatnonzero(place > 0)
+    before = [np.where(place[at] >= k, hashes[at - k], np.uint64(k)) for k in (1, 2, 3)]
+    last = mix(before[0] + mix(before[1]) % hot[number[at - 1]])
+    packed = (last >> np.uint64(33) << np.uint64(33)) | (number[at].astype(np.uint64) << np.uint64(16)) | (before[1] >> np.uint64(48))
+    return (last & np.uint64(0xFFFFFFFF)) % np.uint64(parts), packed, (before[2] >> np.uint64(48)).astype(np.uint16), text[at]
+
+
+def _context_prices(packed: np.ndarray, third: np.ndarray, known: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """Log10 probability of each word after its contexts."""
+    whole = (packed >> np.uint64(33) << np.uint64(32)) | ((packed & np.uint64(0xFFFF)) << np.uint64(16)) | third
+    order = np.argsort(whole)
+    whole, word, known = whole[order], ((packed[order] >> np.uint64(16)) & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64), known[order]
+    contexts = [np.cumsum(np.diff(whole >> np.uint64(s), prepend=whole[:1] >> np.uint64(s)) != 0) for s in (32, 16, 0)]
+    # A context that spans two slices counts as two.
+    cuts = np.unique(np.append(np.searchsorted(contexts[-1], contexts[-1][::SLICE]), len(word)))
+    mixer, price = Mixer(odds), np.zeros(len(word))
+    run = lambda a, b: mixer.price([c[a:b] - c[a] for c in contexts], word[a:b], known[a:b])
+    run(*cuts[:2])
+    mixer.settle()
+    for a, b in zip(cuts, cuts[1:]):
+        price[order[a:b]] = run(a, b)
+    return price / np.log(10)
+
+
 def score(docs: DataFrame) -> DataFrame:
     """Scores of all documents (``doc_id``, ``text``) under a model of those that
     are not held out, beside the score of smoothed word frequencies."""
     spark = docs.sparkSession
     docs = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
-    counts = saved(word_counts(docs.where("not held_out")), "word_counts")
-    distinct, total, once = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
-    new = (once + 1) / (total + 2)
-    slots = count_slots(counts)
-    learned, weights = learn_mixture(counts, slots)
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
-    seen = dict(zip(top.column("word").to_pylist(), top.column("n").to_pylist()))
-    seen.setdefault(END, 0)
-    shared = spark.sparkContext.broadcast((slots, learned, weights, [w.encode() for w in seen], np.array([*seen.values()], float)))
-    made: list = []
-
-    def prepare() -> None:
-        """The model and the frequent words by their hash, once per task."""
-        slots, learned, weights, words, n = shared.value
-        model = Mixture(slots, learned, weights)
-        data, size = np.frombuffer(b" ".join(words), np.uint8), np.array([len(w) for w in words])
-        start = np.cumsum(size + 1) - size - 1
-        keys = Words(data, np.array([0, len(data)]), lower=False).spans(start, start + size)
-        price = np.log10((1 - new) * n / max(total, 1) + new * 10.0 ** model.log10(words))
-        order, end = np.argsort(keys), words.index(b"\n")
-        made.extend([model, keys[order], n[order], price[order], n[end], price[end]])
-
-    def run(texts: pa.Array) -> list[pa.Array]:
-        if not made:
-            prepare()
-        model, keys, n, price, ends, end_price = made
-        sums, rare, spelled, sizes = [np.zeros((5, 0))], [pa.array([], pa.string())], [np.zeros(0)], [np.zeros(0, int)]
-        for w in pieces(texts, lower=True):
-            found, at, inverse = np.unique(w.hashes(), return_index=True, return_inverse=True)
-            place = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-            known = keys[place] == found
-            per = lambda values: np.bincount(w.text, np.where(known, values[place], 0.0)[inverse], w.n_texts)
-            sums.append(np.stack([w.count + 1, per(n > 0) + (ends > 0), per(np.log10(n + 1)) + np.log10(ends + 1), per(price) + end_price, np.diff(w.bounds)]))
-            other, token = np.flatnonzero(~known), np.flatnonzero(~known[inverse])
-            raw, spot = w.data.tobytes(), np.cumsum(~known) - 1
-            words = [raw[a:b] for a, b in zip(w.start[at[other]], w.end[at[other]])]
-            which = spot[inverse[token]]
-            rare.append(pa.array(words, pa.binary()).cast(pa.string()).take(pa.array(which)))
-            spelled.append(model.log10(words)[which])
-            sizes.append(np.bincount(w.text[token], minlength=w.n_texts))
-        counted = np.concatenate(sums, axis=1)
-        offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
-        entries = pa.StructArray.from_arrays([pa.concat_arrays(rare), pa.array(np.concatenate(spelled))], names=["word", "spelled"])
-        return [*(pa.array(counted[i].astype(t)) for i, t in enumerate((np.int64, np.int64, float, float, np.int64))), pa.ListArray.from_arrays(offsets, entries)]
+    counts = saved(word_counts(docs), "word_counts")
+    n, is_end = F.col("n"), F.col("word") == END
+    distinct, total, once, ends = counts.agg(
+        F.count_if(n > 0), F.coalesce(F.sum("n"), F.lit(0)), F.count_if((n == 1) & ~is_end), F.coalesce(F.max(F.when(is_end, n)), F.lit(0))).first()
+    top = counts.where((n > 1) & ~is_end).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow()
+    seen = np.concatenate([[0, 0, ends], top.column("n").to_numpy()]).astype(float)
+    rare = total - seen.sum()
+    new = (once + 1) / (rare + 2)
+    odds = word_odds(np.concatenate([[0, rare + 1, ends + 1], seen[FIRST_WORD:]]))
+    parts = int(min(max(total // PART_WORDS, 8), MOST_PARTS))
+
+    once_seen = counts.where((n == 1) & ~is_end)
+    slots = count_slots(once_seen)
+    speller = spark.sparkContext.broadcast((slots, *learn_mixture(once_seen, slots)))
+    keys = _hashes([w.encode() for w in top.column("word").to_pylist()])
+    order = np.argsort(keys)
+    vocabulary = spark.sparkContext.broadcast((keys[order], order + FIRST_WORD, seen, odds, plain_price(odds) / np.log(10)))
+
+    def price_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Prices of words behind the number RARE, dealt by their hashes."""
+        model, held, size = None, [], 0
+
+        def deal() -> pa.RecordBatch:
+            key, n, price = (np.concatenate(x) for x in zip(*held))
+            return _rows([(parts + p, -1, x) for p, x in _dealt(key % np.uint64(parts), [key, n, price])], DEALT)
 
+        for batch in batches:
+            words, n = _words(batch), batch.column(1).to_numpy().astype(float)
+            price = np.log10(np.maximum(n, 1) * (1 - new) / max(rare, 1))
+            unknown = np.flatnonzero(n == 0)
+            if len(unknown):
+                model = model or Mixture(*speller.value)
+                price[unknown] = np.log10(new) + model.log10([words[i] for i in unknown])
+            held.append((_hashes(words), n, price))
+            size += len(words)
+            if size >= FLUSH_WORDS:
+                yield deal()
+                held, size = [], 0
+        if size:
+            yield deal()
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's words, dealt to the tasks that hold their contexts or rare
+        words, and for each flush the rows that the prices go back to."""
+        keys, numbers, seen, _, plain = vocabulary.value
+        hot = np.maximum(seen // HOT, 1).astype(np.uint64)
+        flush = TaskContext.get().partitionId() << 32
+
+        def deal(rows: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+            sums, events, asked = (list(x) for x in zip(*found))
+            sums = np.concatenate(sums, axis=1)
+            held = np.where(rows.column(1).to_numpy(zero_copy_only=False), HELD_OUT, 0).astype(np.uint16)
+            part, packed, third, text = (np.concatenate(x) for x in zip(*events))
+            key, asking = (np.concatenate(x) for x in zip(*asked))
+            base = pa.RecordBatch.from_arrays([*rows.columns[:2], *map(pa.array, sums)], names=["doc_id", "held_out", "tokens", "known", "counts", "score", "bytes"])
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, base.schema) as writer:
+                writer.write_batch(base)
+            out = [(2 * parts + flush % parts, flush, sink.getvalue().to_pybytes())]
+            out += [(p, flush, x) for p, x in _dealt(part, [packed, third, text.astype(np.uint16) | held[text]])]
+            out += [(parts + p, flush, x) for p, x in _dealt(key % np.uint64(parts), [key, asking.astype(np.uint16)])]
+            return _rows(out, DEALT)
+
+        for whole in batches:
+            for start in range(0, whole.num_rows, FLUSH_TEXTS):
+                batch = whole.slice(start, FLUSH_TEXTS)
+                found, size, first, at = [], 0, 0, 0
+                for w in pieces(batch.column(2), lower=True):
+                    own = w.hashes()
+                    spot = np.minimum(np.searchsorted(keys, own), max(len(keys) - 1, 0))
+                    number = np.where(keys[spot] == own, numbers[spot], RARE) if len(keys) else np.full(len(own), RARE)
+                    behind = w.first[1:]
+                    number, hashes = np.insert(number, behind, TEXT_END), np.insert(own, behind, np.uint64(0))
+                    text = np.repeat(np.arange(w.n_texts), w.count + 1)
+                    per = lambda values: np.bincount(text, values[number], w.n_texts)
+                    lead = number[w.first[:-1] + np.arange(w.n_texts)]
+                    sums = np.stack([w.count + 1, per(seen > 0), per(np.log10(seen + 1)), plain[lead], np.diff(w.bounds)])
+                    part, packed, third, place = _events(w, hot, number, hashes, parts)
+                    unusual = np.flatnonzero(number == RARE)
+                    found.append((sums, (part, packed, third, place + at - first), (hashes[unusual], text[unusual] + at - first)))
+                    at, size = at + w.n_texts, size + len(number)
+                    if size >= FLUSH_WORDS:
+                        yield deal(batch.slice(first, at - first), found)
+                        found, size, first, flush = [], 0, at, flush + 1
+                if found:
+                    yield deal(batch.slice(first, at - first), found)
+                    flush += 1
+
+    def answer(key: tuple, rows: pa.Table) -> pa.Table:
+        """What the words cost, summed for each text of a flush."""
+        part, flush, payload = key[0].as_py(), rows.column("flush").to_numpy(), rows.column("payload")
+        if part >= 2 * parts:
+            return pa.Table.from_arrays([rows.column("flush"), pa.array(np.zeros(len(flush), np.int32)), payload], schema=ANSWERS)
+        asks = np.flatnonzero(flush >= 0)
+        asked = payload.take(pa.array(asks))
+        ends = np.cumsum([len(x) for x in asked.to_pylist()], dtype=np.int64)
+        if part < parts:
+            packed, third, text = _columns(asked, EVENT)
+            price = _context_prices(packed, third, text < HELD_OUT, vocabulary.value[3])
+            text, ends, more = text & (HELD_OUT - 1), ends // 12, [np.zeros(len(text))] * 2
+        else:
+            keys, n, prices = _columns(payload.take(pa.array(np.flatnonzero(flush < 0))), PRICE)
+            wanted, text = _columns(asked, ASK)
+            order = np.argsort(keys)
+            spot = order[np.searchsorted(keys, wanted, sorter=order)] if len(wanted) else np.zeros(0, int)
+            price, ends, more = prices[spot], ends // 10, [(n[spot] > 0).astype(float), np.log10(n[spot] + 1)]
+        out = []
+        for one, a, b in zip(flush[asks], [0, *ends], ends):
+            own, inverse = np.unique(text[a:b], return_inverse=True)
+            sums = [np.bincount(inverse, x[a:b], len(own)) for x in (*more, price)]
+            out.append((int(one), 1, b"".join(x.tobytes() for x in (own, *sums))))
+        return pa.Table.from_batches([_rows(out, ANSWERS)])
+
+    def collect(key: tuple, rows: pa.Table) -> pa.Table:
+        """The rows of a flush with all their words' prices."""
+        kind = rows.column("kind").to_numpy()
+        base = pa.ipc.open_stream(rows.column("payload")[int(np.argmin(kind))].as_py()).read_all()
+        text, *more = _columns(rows.column("payload").take(pa.array(np.flatnonzero(kind))), ANSWER)
+        tokens, known, logs, price, size = (base.column(c).to_numpy() for c in base.column_names[2:])
+        known, logs, price = (x + np.bincount(text, y, len(tokens)) for x, y in zip((known, logs, price), more))
+        whole = lambda x: pa.array(np.rint(x).astype(np.int64))
+        return pa.Table.from_arrays([base.column(0), base.column(1), whole(tokens), whole(known), whole(np.full(len(tokens), total)),
+                                     pa.array(logs - tokens * np.log10(total + distinct + 1)), pa.array(price), pa.array(-price * np.log2(10) / np.maximum(size, 1))], names=names)
+
+    least = int(seen[-1]) if len(top) == FREQUENT_WORDS else 1
+    dealt = docs.mapInArrow(read, "part int, flush long, payload binary").unionByName(
+        counts.where((n <= least) & ~is_end).mapInArrow(price_rare, "part int, flush long, payload binary"))
     long, double = T.LongType(), T.DoubleType()
-    entry = T.StructType([T.StructField("word", T.StringType()), T.StructField("spelled", double)])
-    scored = saved(map_texts(docs, "text", [
-        T.StructField("n_tokens", long), T.StructField("n_known", long), T.StructField("log_counts", double), T.StructField("score", double),
-        T.StructField("n_bytes", long), T.StructField("rare", T.ArrayType(entry))], run), "scored")
-    chance = F.when(F.col("n").isNull(), F.col("spelled") + float(np.log10(new))).otherwise(
-        F.log10((1 - new) / max(total, 1) * F.col("n") + new * F.pow(F.lit(10.0), "spelled")))
-    more = (scored.select("doc_id", F.inline("rare")).join(counts, "word", "left").groupBy("doc_id")
-            .agg(F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("more_counts"), F.sum(chance).alias("more_score")))
-    whole = scored.drop("rare").join(more, "doc_id", "left").fillna(0, ["more_known", "more_counts", "more_score"])
-    return whole.select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.col("more_known")).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("log_counts") + F.col("more_counts") - F.col("n_tokens") * float(np.log10(total + distinct + 1))).alias("base_score"),
-        (F.col("score") + F.col("more_score")).alias("score"),
-        (-(F.col("score") + F.col("more_score")) * float(np.log2(10)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))
+    schema = T.StructType([docs.schema["doc_id"], docs.schema["held_out"], *(T.StructField(c, long) for c in ("n_tokens", "n_known", "train_tokens")),
+                           *(T.StructField(c, double) for c in ("base_score", "score", "bits_per_byte"))])
+    names = schema.names
+    return (dealt.groupBy("part").applyInArrow(answer, "flush long, kind int, payload binary")
+            .groupBy("flush").applyInArrow(collect, schema))
 
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:

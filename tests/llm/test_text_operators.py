@@ -267,6 +267,29 @@ def test_scores(docs, empty):
     assert context_mixing.score(empty).count() == 0
 
 
+def test_scores_follow_the_order_of_words(spark):
+    """Words in an order that training texts have are likelier than the same words shuffled."""
+    rng = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(60)]
+    after = {w: rng.choice(words, 2) for w in words}  # each word has two that follow it
+
+    def say(n: int) -> list[str]:
+        out = ["w0"]
+        while len(out) < n:
+            out.append(rng.choice(after[out[-1]]))
+        return out
+
+    held = [i for i in range(300) if zlib.crc32(str(i).encode()) % 7 == 2]
+    texts = {i: say(80) for i in range(300)}
+    for a, b in zip(held[::2], held[1::2]):
+        texts[b] = ["w0", *rng.permutation(texts[a][1:])]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()] + [(held[0], " ".join(texts[held[0]]))], "doc_id long, text string")
+    rows = context_mixing.score(docs).collect()
+    score = {r["doc_id"]: r["score"] for r in rows}
+    assert len(rows) == 301 and len({r["score"] for r in rows if r["doc_id"] == held[0]}) == 1
+    assert all(score[a] > 0.7 * score[b] for a, b in zip(held[::2], held[1::2]))
+
+
 def test_site_posteriors_shrink(spark):
     rows = [(i, "big" if i < 90 else "small", "p", "fine words here" if i % 10 else "vile insult here") for i in range(92)]
     docs = spark.createDataFrame(rows, "doc_id long, site string, path string, text string")
