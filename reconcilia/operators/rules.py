@@ -138,15 +138,19 @@ def waived_first(field: str, canonical: Column) -> Column:
 # columns; every normal form below is a small expression over those columns,
 # selected by the field's rule kind with one CASE. Generated code therefore
 # grows with the number of rule kinds, not with the number of mapped fields.
+# Digits and numbers are parsed only for the rule kinds that read them.
 
-PREPARED = ["raw", "blank", "trim", "fold", "digits", "num"]
+DIGIT_KINDS = ["ssn", "phone", "zip", "routing", "account_number"]
+NUMBER_KINDS = ["number", "numeric"]
 
 
-def prepare(value: Column, prefix: str, number=C.clean_number) -> list[Column]:
-    """The shared intermediate forms of one side's value, as named columns."""
+def prepare(value: Column, prefix: str, number=C.clean_number, kind: str = "kind") -> list[Column]:
+    """The shared intermediate forms of one side's value, as named columns; the
+    column ``kind`` holds the cell's rule kind."""
     return [value.alias(prefix + "raw"), C.is_blank(value).alias(prefix + "blank"),
             C.strip(value).alias(prefix + "trim"), C.fold(value).alias(prefix + "fold"),
-            C.digits(value).alias(prefix + "digits"), number(value).alias(prefix + "num")]
+            F.when(F.col(kind).isin(DIGIT_KINDS), C.digits(value)).alias(prefix + "digits"),
+            F.when(F.col(kind).isin(NUMBER_KINDS), number(value)).alias(prefix + "num")]
 
 
 class Prepared:

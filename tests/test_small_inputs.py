@@ -4,6 +4,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from reconcilia.functions import cleanse as C
 from reconcilia.plans import keys, payment, payroll, withholding
 
 
@@ -48,3 +49,9 @@ def test_tiny_pay_amounts_are_kept(spark):
     df = spark.createDataFrame([(1, "a", "2024-01-05", "0.00004", "0.00")], "row_no long, id string, day string, x string, y string")
     rows = payroll.unpivot_register(df, "id", "day", [("x", "X"), ("y", "Y")]).collect()
     assert [(r["item"], r["amount"]) for r in rows] == [("X", Decimal("0.00004"))]
+
+
+def test_register_amounts_are_parsed_once(spark):
+    df = spark.createDataFrame([(1, "7", "2024-01-05", "$5.00")], "row_no long, id string, day string, x string")
+    plan = payroll.unpivot_register(df, "id", "day", [("x", "X")])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("AS amount") + plan.count("AS _x#") == 1 and plan.count(C.NUMBER_RE) == 1
