@@ -1,8 +1,9 @@
 """Whole texts as numpy arrays: words, lines and their hashes.
 
-Tasks that look at every word of a corpus work on Arrow batches. A batch is cut
-into pieces of about a quarter of a megabyte, and each piece becomes a ``Words`` table, so
-memory stays bounded by the piece or by the longest single text.
+Tasks that look at every word of a corpus work on Arrow batches of a few megabytes,
+which Spark and Python both hold several times. A batch is cut into pieces of about a
+quarter of a megabyte, and each piece becomes a ``Words`` table, so memory stays bounded
+by the batch or by the longest single text.
 
 A word is a run of characters other than space and the control characters tab
 to carriage return. Word hashes are 64-bit polynomial hashes of the bytes, mixed
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 PIECE_BYTES = 1 << 18
+BATCH_BYTES = 1 << 22
 SPACES = b" \t\n\x0b\x0c\r"
 
 _IS_SPACE = np.zeros(256, bool)
@@ -130,8 +132,10 @@ def map_texts(df: DataFrame, text: str, fields: list[T.StructField],
 
     ``compute`` gets the texts of an Arrow batch and returns one array for each
     of ``fields``. The other columns pass through, and with ``keep`` the text too; one
-    that has the name of a new column is replaced by it.
+    that has the name of a new column is replaced by it. The session's Arrow batches are
+    limited to ``BATCH_BYTES``, as ten thousand texts can take far more.
     """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     new = {f.name.lower() for f in fields}
     others = [c for c in df.columns if c != text and c.lower() not in new]
     passed = others + [text] if keep else others

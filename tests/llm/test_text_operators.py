@@ -11,12 +11,13 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from reconcilia.llm import chat_format, context_mixing, fingerprints, near_duplicates, personal_data, quality_rules, repeated_passages, site_quality, source_mix
 from reconcilia.llm.byte_pairs import Vocabulary
 from reconcilia.llm.suffixes import common_prefixes, suffix_array
-from reconcilia.llm.words import Words
+from reconcilia.llm.words import BATCH_BYTES, Words, map_texts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept string"
@@ -297,3 +298,9 @@ def test_site_posteriors_shrink(spark):
     found = {r["doc_id"]: r for r in site_quality.posteriors(docs, labels).collect()}
     assert found[80]["toxic"] > 0.5 > found[81]["toxic"]
     assert 0 < found[91]["toxic_site"] < 0.5  # two documents alone would say one half
+
+
+def test_batches_of_long_texts_stay_small(spark):
+    texts = spark.range(0, 4000, 1, 1).selectExpr("repeat('word ', 2000) text")
+    size = map_texts(texts, "text", [T.StructField("batch", T.LongType())], lambda x: [pa.array([x.nbytes] * len(x), pa.int64())])
+    assert 0 < max(r.batch for r in size.distinct().collect()) < 2 * BATCH_BYTES
