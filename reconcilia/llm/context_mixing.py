@@ -218,6 +218,7 @@ def learn_mixture(counts: DataFrame, slots: np.ndarray) -> tuple[np.ndarray, np.
         learned += part["learned"]
         weights += part["weights"] * part["seen"]
         total += part["seen"]
+    shared.destroy()
     return learned, weights / total
 
 
@@ -227,23 +228,37 @@ def _hashes(words: list[bytes]) -> np.ndarray:
     return Words(data, np.array([0, len(data)]), lower=False).spans(start, start + size)
 
 
+def _packed(columns: list[np.ndarray]) -> bytes:
+    """Columns sorted by the first, small: that one as differences, and all of them
+    compressed with first bytes beside first bytes, second beside second and so on."""
+    first, *more = columns
+    columns = [np.diff(first, prepend=first.dtype.type(0)), *more]
+    raw = b"".join(x.view(np.uint8).reshape(len(x), -1).T.tobytes() for x in columns)
+    return len(first).to_bytes(4, "little") + _CODEC.compress(raw, asbytes=True)
+
+
+def _columns(payloads: pa.ChunkedArray, kinds: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The columns that ``_packed`` packed, over all payloads, and where each one ends."""
+    sizes, found, ends = [np.dtype(k).itemsize for k in kinds], [[np.zeros(0, k)] for k in kinds], []
+    for payload in payloads:
+        packed = payload.as_py()
+        n, at = int.from_bytes(packed[:4], "little"), 0
+        raw = np.frombuffer(_CODEC.decompress(packed[4:], n * sum(sizes)), np.uint8)
+        for kind, size, out in zip(kinds, sizes, found):
+            out.append(np.ascontiguousarray(raw[at : at + n * size].reshape(size, n).T).view(kind).ravel())
+            at += n * size
+        np.cumsum(found[0][-1], out=found[0][-1])
+        ends.append(n)
+    return [np.concatenate(x) for x in found], np.cumsum(ends, dtype=np.int64)
+
+
 def _dealt(part: np.ndarray, columns: list[np.ndarray]) -> Iterator[tuple[int, bytes]]:
-    """The columns' bytes for every part that has rows, one column after another."""
-    order = np.argsort(part, kind="stable")
+    """The packed columns for every part that has rows."""
+    order = np.argsort(columns[0])
+    order = order[np.argsort(part[order].astype(np.uint16), kind="stable")]
     columns, (found, first) = [x[order] for x in columns], np.unique(part[order], return_index=True)
     for one, a, b in zip(found, first, np.append(first[1:], len(part))):
-        yield int(one), b"".join(x[a:b].tobytes() for x in columns)
-
-
-def _columns(payloads: pa.ChunkedArray, kinds: list[str]) -> list[np.ndarray]:
-    """The columns that ``_dealt`` packed, over all payloads."""
-    width, found = sum(np.dtype(k).itemsize for k in kinds), [[np.zeros(0, k)] for k in kinds]
-    for raw in payloads.to_pylist():
-        n, at = len(raw) // width, 0
-        for kind, out in zip(kinds, found):
-            out.append(np.frombuffer(raw, kind, n, at))
-            at += n * np.dtype(kind).itemsize
-    return [np.concatenate(x) for x in found]
+        yield int(one), _packed([x[a:b] for x in columns])
 
 
 def _rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -254,7 +269,8 @@ EVENT, ASK, PRICE = ["u8", "u2", "u2"], ["u8", "u2"], ["u8", "f8", "f8"]
 HELD_OUT = 1 << 15
 DEALT = pa.schema([("part", pa.int32()), ("flush", pa.int64()), ("payload", pa.binary())])
 ANSWERS = pa.schema([("flush", pa.int64()), ("kind", pa.int32()), ("payload", pa.binary())])
-ANSWER = ["u2", "f8", "f8", "f8"]
+ANSWER = ["u2", "f8", "f8", "f4"]
+_CODEC = pa.Codec("zstd", 1)
 
 
 def _events(w: Words, hot: np.ndarray, number: np.ndarray, hashes: np.ndarray, parts: int) -> tuple[np.ndarray, ...]:
@@ -386,29 +402,28 @@ def score(docs: DataFrame) -> DataFrame:
             return pa.Table.from_arrays([rows.column("flush"), pa.array(np.zeros(len(flush), np.int32)), payload], schema=ANSWERS)
         asks = np.flatnonzero(flush >= 0)
         asked = payload.take(pa.array(asks))
-        ends = np.cumsum([len(x) for x in asked.to_pylist()], dtype=np.int64)
         if part < parts:
-            packed, third, text = _columns(asked, EVENT)
+            (packed, third, text), ends = _columns(asked, EVENT)
             price = _context_prices(packed, third, text < HELD_OUT, vocabulary.value[3])
-            text, ends, more = text & (HELD_OUT - 1), ends // 12, [np.zeros(len(text))] * 2
+            text, more = text & (HELD_OUT - 1), [np.zeros(len(text))] * 2
         else:
-            keys, n, prices = _columns(payload.take(pa.array(np.flatnonzero(flush < 0))), PRICE)
-            wanted, text = _columns(asked, ASK)
+            (keys, n, prices), _ = _columns(payload.take(pa.array(np.flatnonzero(flush < 0))), PRICE)
+            (wanted, text), ends = _columns(asked, ASK)
             order = np.argsort(keys)
             spot = order[np.searchsorted(keys, wanted, sorter=order)] if len(wanted) else np.zeros(0, int)
-            price, ends, more = prices[spot], ends // 10, [(n[spot] > 0).astype(float), np.log10(n[spot] + 1)]
+            price, more = prices[spot], [(n[spot] > 0).astype(float), np.log10(n[spot] + 1)]
         out = []
         for one, a, b in zip(flush[asks], [0, *ends], ends):
             own, inverse = np.unique(text[a:b], return_inverse=True)
             sums = [np.bincount(inverse, x[a:b], len(own)) for x in (*more, price)]
-            out.append((int(one), 1, b"".join(x.tobytes() for x in (own, *sums))))
+            out.append((int(one), 1, _packed([x.astype(kind) for x, kind in zip((own, *sums), ANSWER)])))
         return pa.Table.from_batches([_rows(out, ANSWERS)])
 
     def collect(key: tuple, rows: pa.Table) -> pa.Table:
         """The rows of a flush with all their words' prices."""
         kind = rows.column("kind").to_numpy()
         base = pa.ipc.open_stream(rows.column("payload")[int(np.argmin(kind))].as_py()).read_all()
-        text, *more = _columns(rows.column("payload").take(pa.array(np.flatnonzero(kind))), ANSWER)
+        (text, *more), _ = _columns(rows.column("payload").take(pa.array(np.flatnonzero(kind))), ANSWER)
         tokens, known, logs, price, size = (base.column(c).to_numpy() for c in base.column_names[2:])
         known, logs, price = (x + np.bincount(text, y, len(tokens)) for x, y in zip((known, logs, price), more))
         whole = lambda x: pa.array(np.rint(x).astype(np.int64))

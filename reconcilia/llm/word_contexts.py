@@ -74,7 +74,7 @@ def plain_price(odds: np.ndarray) -> np.ndarray:
 
 
 def _state(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
-    return _LEVEL[np.minimum(zero, _MOST - 1)] * LEVELS + _LEVEL[np.minimum(one, _MOST - 1)]
+    return _LEVEL.take(np.minimum(zero, _MOST - 1)) * LEVELS + _LEVEL.take(np.minimum(one, _MOST - 1))
 
 
 def _softplus(x: np.ndarray) -> np.ndarray:
@@ -84,7 +84,7 @@ def _softplus(x: np.ndarray) -> np.ndarray:
 def _lean(zero: np.ndarray, one: np.ndarray, state: np.ndarray, table: np.ndarray) -> np.ndarray:
     """Log odds of a 1 after these counts: from the map while they are small, and
     from the counts' own ratio where that is more exact."""
-    lean = table[state]
+    lean = table.take(state)
     well = np.flatnonzero(zero + one >= WELL_SEEN)
     lean[well] = np.log((one[well] + PRIOR) / (zero[well] + PRIOR))
     return lean
@@ -106,9 +106,9 @@ class Mixer:
         self.tails = np.zeros((2, DEPTH + 1, odds.shape[1]), np.float32)
 
     def _mixed(self, leans: list[np.ndarray], gate: np.ndarray) -> np.ndarray:
-        lean = leans[0] * self.weights[0][gate]
+        lean = leans[0] * self.weights[0].take(gate)
         for x, w in zip(leans[1:], self.weights[1:]):
-            lean += x * w[gate]
+            lean += x * w.take(gate)
         return lean
 
     def _learn(self, leans: list[np.ndarray], gate: np.ndarray, bit: np.ndarray) -> None:
@@ -155,49 +155,57 @@ class Mixer:
             runs = []
             for k, (key, order) in enumerate(shared):
                 if k or d >= HEAD:
-                    stay = (size > d)[order] if k == 0 else going[order]
-                    key, order = key[stay], order[stay] if k == 0 else place[order[stay]]
-                first = np.flatnonzero(np.diff(key >> (DEPTH - d), prepend=-1))
+                    stay = np.flatnonzero((size > d if k == 0 else going).take(order))
+                    key, order = key.take(stay), order.take(stay)
+                    order = place.take(order) if k else order
+                node = key >> (DEPTH - d)
+                first = np.flatnonzero(np.append(True, node[1:] != node[:-1])[: len(node)])
                 length = np.diff(first, append=len(key))
-                total = np.add.reduceat(known[order], first) if len(first) else first
+                total = np.add.reduceat(known.take(order), first) if len(first) else first
                 keep = (total > 1) | (total == 1) & (length > 1)
-                stay = np.repeat(keep, length)
-                key, order, length = key[stay], order[stay], length[keep]
+                stay = np.flatnonzero(np.repeat(keep, length))
+                key, order, length = key.take(stay), order.take(stay), length[keep]
                 if k == 0:  # go on with the words that share this decision
                     going = np.zeros(len(at), bool)
                     going[order] = True
                     gone = np.flatnonzero(~going & (size > d))
                     price[at[gone]] += self.tails[known[gone], d, word[gone]]
-                    place = np.cumsum(going) - 1
-                    code, size, at, known, word = code[going], size[going], at[going], known[going], word[going]
-                    order = place[order]
+                    place, on = np.cumsum(going) - 1, np.flatnonzero(going)
+                    code, size, at, known, word = (x.take(on) for x in (code, size, at, known, word))
+                    order = place.take(order)
                 shared[k] = key, order
                 runs.append((total[keep], length))
             if not len(at):
                 break
             bit = (code >> (DEPTH - 1 - d)) & 1
-            plain = self.odds[d][word]
+            choice = known * (1 + bit)  # a word that is not known, a known 0, a known 1
+            plain = self.odds[d].take(word)
             leans, others, gate, other_gate = [plain], [plain], 0, 0  # with all words, and without the own one
-            for k, ((key, order), (total, length)) in enumerate(zip(shared, runs)):
-                own, ones = known[order], bit[order]
-                one = np.add.reduceat(own * ones, np.cumsum(length) - length) if len(length) else total
-                total, one = np.repeat(total, length), np.repeat(one, length)
-                zero, zero_else, one_else = total - one, total - one - own * (1 - ones), one - own * ones
-                state = _state(zero_else, one_else)
-                self.map[k] += np.bincount((state * 2 + ones)[own > 0], minlength=2 * LEVELS**2).reshape(-1, 2)
+            for k, ((_, order), (total, length)) in enumerate(zip(shared, runs)):
+                own = choice.take(order)
+                one = np.add.reduceat((own == 2).astype(np.int32), np.cumsum(length) - length) if len(length) else total
+                # Words after one context differ only by their choice, so each run counts once for all three.
+                zero = total - one
+                zeros, ones = np.concatenate([zero, np.maximum(zero - 1, 0), zero]), np.concatenate([one, one, np.maximum(one - 1, 0)])
+                state, n = _state(zeros, ones), len(total)
+                for b, seen_bits in enumerate((zero, one)):
+                    self.map[k, :, b] += np.bincount(state[(b + 1) * n : (b + 2) * n], seen_bits, LEVELS**2)
                 table = np.log(self.map[k, :, 1] / self.map[k, :, 0]).astype(np.float32)
                 table[0] = 0  # a context never seen says nothing
                 if self.single is not None:
                     table[_SINGLE] = self.single[k]
-                lean, lean_else = np.where(bit == 1, *table[_SINGLE[::-1]]) * (known > 0), np.zeros(len(at), np.float32)
-                lean[order], lean_else[order] = _lean(zero, one, _state(zero, one), table), _lean(zero_else, one_else, state, table)
-                seen, seen_else = known.astype(np.int16), np.zeros(len(at), np.int16)
-                seen[order], seen_else[order] = _SEEN[np.minimum(total, _MOST - 1)], _SEEN[np.minimum(total - own, _MOST - 1)]
+                said, seen_by = _lean(zeros, ones, state, table), _SEEN.take(np.minimum(zeros + ones, _MOST - 1))
+                every = np.repeat(np.arange(n), length)
+                less = every + own * n
+                lean, lean_else = np.append(np.float32(0), table[_SINGLE]).take(choice), np.zeros(len(at), np.float32)
+                lean[order], lean_else[order] = said.take(every), said.take(less)
+                seen, seen_else = known.astype(np.int64), np.zeros(len(at), np.int64)
+                seen[order], seen_else[order] = seen_by.take(every), seen_by.take(less)
                 leans.append(lean)
                 others.append(lean_else)
                 gate, other_gate = gate * 4 + seen, other_gate * 4 + seen_else
             learn = np.flatnonzero(known)
-            self._learn([x[learn] for x in others], other_gate[learn], bit[learn])
+            self._learn([x.take(learn) for x in others], other_gate.take(learn), bit.take(learn))
             lean = self._mixed(leans, gate)
             price[at] -= _softplus(lean * (1 - 2 * bit).astype(np.float32))
         return price
