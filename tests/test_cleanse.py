@@ -77,3 +77,7 @@ def test_booleans(spark):
     assert run(spark, C.parse_bool, values) == [True, True, False, None, None, None, None]
     assert run(spark, lambda c: C.parse_bool(c, on_off=True), values) == [True, True, False, False, None, None,
                                                                           None]
+
+
+def test_collapse_removes_every_kind_of_white_space(spark):
+    assert set(run(spark, C.collapse, [f"{w}A{w}{w}b{w}" for w in C.WHITE_SPACE])) == {"A b"}
